@@ -65,4 +65,4 @@ def month_start(d: Column) -> Column:
 def date_from_log_file(log_file: Column | str) -> Column:
     """The date in a daily log file name: ``.../YYYY-MM-DD-events[-NN].json``."""
     text = F.regexp_extract(_col(log_file), r"(\d{4}-\d{2}-\d{2})-events[^/]*\.json$", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -32,13 +33,8 @@ def _norm(v):
         if math.isnan(v):
             return ("0",)
         return ("1", round(v, 6))
-    if isinstance(v, pd.Timestamp):
-        return ("1", v.to_pydatetime().replace(tzinfo=None).isoformat())
-    if hasattr(v, "isoformat"):
-        try:
-            return ("1", v.replace(tzinfo=None).isoformat())
-        except TypeError:
-            return ("1", v.isoformat())
+    if isinstance(v, (pd.Timestamp, datetime.date)):
+        return ("1", pd.Timestamp(v).tz_localize(None).isoformat() if pd.Timestamp(v).tzinfo else pd.Timestamp(v).isoformat())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, bool):
