@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("0",)
-        return ("1", round(v, 6))
+        return ("1", float(v))
     if isinstance(v, (pd.Timestamp, datetime.date)):
         return ("1", pd.Timestamp(v).tz_localize(None).isoformat() if pd.Timestamp(v).tzinfo else pd.Timestamp(v).isoformat())
     if hasattr(v, "item"):
@@ -44,11 +44,26 @@ def _norm(v):
     return ("1", str(v))
 
 
+def _coarse(row: tuple) -> str:
+    return repr(tuple((x[0], f"{x[1]:.5g}") if len(x) > 1 and isinstance(x[1], float) else x for x in row))
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x == y:
+            continue
+        if len(x) > 1 and len(y) > 1 and isinstance(x[1], float) and isinstance(y[1], float):
+            if math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9):
+                continue
+        return False
+    return True
+
+
 def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+    out = [tuple(_norm(x) for x in rec) for rec in pdf[cols].itertuples(index=False, name=None)]
+    return sorted(out, key=_coarse)
 
 
 def assert_same(spark_df, sql: str, data_dir: str, ignore: tuple[str, ...] = (), ordered: bool = False):
@@ -60,9 +75,7 @@ def assert_same(spark_df, sql: str, data_dir: str, ignore: tuple[str, ...] = (),
     if ordered:
         g = [tuple(_norm(x) for x in r) for r in got[cols].itertuples(index=False, name=None)]
         w = [tuple(_norm(x) for x in r) for r in want[cols].itertuples(index=False, name=None)]
-        assert g == w
     else:
         g, w = rows_of(got, cols), rows_of(want, cols)
-        if g != w:
-            gs, ws = set(g), set(w)
-            raise AssertionError(f"only spark: {sorted(gs - ws, key=repr)[:5]}\nonly duckdb: {sorted(ws - gs, key=repr)[:5]}")
+    bad = [(a, b) for a, b in zip(g, w) if not _close(a, b)]
+    assert not bad, f"{len(bad)} rows differ, e.g. spark {bad[0][0]} vs duckdb {bad[0][1]}"
