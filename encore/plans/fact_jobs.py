@@ -40,10 +40,6 @@ SELECT song_id, level, count(*) AS plays FROM {_FACT} WHERE year = 2023
 GROUP BY song_id, level ORDER BY song_id NULLS LAST, level NULLS LAST
 """
 
-SONGPLAYS_IN_YEAR_SQL = f"SELECT * FROM {_FACT} WHERE year = 2023"
-
-SONGPLAYS_IN_MONTH_SQL = f"SELECT * FROM {_FACT} WHERE year = 2023 AND month = 12"
-
 USERS_BY_LEVEL_GENDER_SQL = f"SELECT level, gender, count(*) AS users FROM ({DIM_USERS_SQL}) GROUP BY ALL"
 
 USER_SUBTOTALS_SQL = f"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import epoch_millis_to_timestamp
 from encore.operators import star
-from encore.schemas import SONGS, STAR_TABLES
-from encore.sources.storage import fresh_dir, join_path, partition_row_counts, write_table
+from encore.schemas import SONGS
+from encore.sources.storage import fresh_dir, partition_row_counts, write_star_table
 from encore.sources.tables import catalog_records, listen_events
 
 # Shared SQL fragments: a play, and an epoch-millisecond value as a UTC timestamp.
@@ -115,7 +115,6 @@ def distinct_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def songs_partition_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write songs partitioned by year and artist_id, then list its folders with row counts."""
     songs = star.dim_songs(catalog_records(spark, data_dir))
-    path = join_path(fresh_dir(spark, "songs"), "songs")
-    write_table(songs, path, STAR_TABLES["songs"][1])
+    path = write_star_table(songs, fresh_dir(spark, "star"), "songs")
     counts = partition_row_counts(spark, path, SONGS, ["year", "artist_id"])
     return counts.select("year", "artist_id", "rows")

@@ -53,18 +53,26 @@ def write_table(
     mode: str = "overwrite",
     compression: str = "gzip",
     dynamic: bool = False,
+    folder_tasks: int | None = None,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned into ``col=value`` folders.
 
     ``overwrite`` replaces the whole table, stale partitions included
     (``partitionOverwriteMode=static``); with ``dynamic=True`` only the
-    partitions present in ``df`` are replaced.  Before a partitioned write the
-    rows are rebalanced on the partition columns, so each folder is written by
-    few tasks while adaptive execution still splits a folder that holds a large
-    share of the rows and merges small ones.
+    partitions present in ``df`` are replaced.
+
+    Before a partitioned write the rows are rebalanced on the partition
+    columns, so each folder is written by few tasks while adaptive execution
+    still splits a folder that holds a large share of the rows and merges small
+    ones.  Size-based merging cannot see that a table of small rows may spread
+    over very many folders (one file each); for such tables ``folder_tasks``
+    instead hashes the folders over that many tasks, so the file writes run in
+    parallel.
     """
     parts = list(partition_by)
-    if parts:
+    if parts and folder_tasks:
+        df = df.repartition(folder_tasks, *parts)
+    elif parts:
         df = df.hint("rebalance", *parts)
     writer = (
         df.write.mode(mode)
@@ -104,9 +112,15 @@ def read_slice(
     return df.where(cond)
 
 
+# Star tables whose partitioning makes many small folders (songs: one per year and artist).
+MANY_FOLDER_TABLES = {"songs"}
+
+
 def write_star_table(df: DataFrame, root: str, table: str, **kwargs) -> str:
     """Write one star table under ``root`` with its partitioning; returns its path."""
     path = join_path(root, table)
+    if table in MANY_FOLDER_TABLES and "folder_tasks" not in kwargs:
+        kwargs["folder_tasks"] = 4 * df.sparkSession.sparkContext.defaultParallelism
     write_table(df, path, STAR_TABLES[table][1], **kwargs)
     return path
 
