@@ -79,3 +79,8 @@ def assert_same(spark_df, sql: str, data_dir: str, ignore: tuple[str, ...] = (),
         g, w = rows_of(got, cols), rows_of(want, cols)
     bad = [(a, b) for a, b in zip(g, w) if not _close(a, b)]
     assert not bad, f"{len(bad)} rows differ, e.g. spark {bad[0][0]} vs duckdb {bad[0][1]}"
+
+
+def sortable(rows) -> list[tuple]:
+    """Rows as tuples that sort even when they hold nulls."""
+    return sorted(tuple((v is None, v if v is not None else 0) for v in r) for r in rows)

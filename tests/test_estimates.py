@@ -6,7 +6,7 @@ import unicodedata
 
 import pandas as pd
 
-from encore.plans import activity_jobs, fact_jobs
+from encore.plans import activity_jobs, fact_jobs, star_jobs
 
 
 def _plays(data_dir: str) -> pd.DataFrame:
@@ -65,5 +65,5 @@ def test_title_normalized_match_against_brute_force(spark, odd):
     got = sorted((r.track_id, r.u, r.t, r.match_kind) for r in rows)
     assert got == want
     assert got_df.select("songplay_id").distinct().count() == got_df.count()
-    exact = fact_jobs.fact_songplays(spark, odd).count()
+    exact = star_jobs.fact_songplays(spark, odd).count()
     assert sum(1 for g in got if g[3] == "exact") == exact

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from encore.operators import sequence
 
 
+def _sorted(rows):
+    return sorted((tuple((v is None, v if v is not None else 0) for v in r) for r in rows))
+
+
 def _rows(seed: int):
     rnd = random.Random(seed)
     rows = []
@@ -29,7 +33,7 @@ def test_previous_row_matches_lag(spark):
     w = Window.partitionBy("k").orderBy("ts", "seq")
     want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("ts").over(w).alias("prev_ts"))
     cols = ["k", "ts", "seq", "v", "prev_v", "prev_ts"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert _sorted(got.select(*cols).collect()) == _sorted(want.select(*cols).collect())
 
 
 def test_running_count_matches_running_sum(spark):
@@ -40,4 +44,4 @@ def test_running_count_matches_running_sum(spark):
     w = Window.partitionBy("k").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("n", F.sum(flag.cast("long")).over(w))
     cols = ["k", "ts", "seq", "n"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert _sorted(got.select(*cols).collect()) == _sorted(want.select(*cols).collect())

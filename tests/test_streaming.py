@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import activity, star
 from encore.streaming import log_streams as LS
+from tests.helpers import sortable
 from tests.rows import catalog_rows, log_rows
 
 DAY = 86_400_000
@@ -65,7 +66,7 @@ def test_latest_level_never_regresses_and_matches_batch(spark, scratch):
         final = LS.run_latest_levels(LS.read_log_stream(spark, landing), out, cp)
     all_rows = log_rows(spark, *[r for d in days for r in d])
     want = activity.user_latest_level(all_rows)
-    assert sorted(final.collect()) == sorted(want.collect())
+    assert sortable(final.collect()) == sortable(want.collect())
 
 
 def test_log_to_star_dedups_across_batches(spark, scratch):
@@ -77,7 +78,7 @@ def test_log_to_star_dedups_across_batches(spark, scratch):
         facts = LS.run_log_to_star(LS.read_log_stream(spark, landing), catalog, out, cp)
     all_rows = log_rows(spark, *[r for d in days for r in d])
     want = star.fact_songplays(all_rows, catalog).drop("songplay_id")
-    assert sorted(facts.drop("songplay_id").collect()) == sorted(want.collect())
+    assert sortable(facts.drop("songplay_id").collect()) == sortable(want.collect())
     assert facts.select("songplay_id").distinct().count() == facts.count()
     time_rows = spark.read.parquet(os.path.join(out, "time")).count()
     assert time_rows == star.dim_time(all_rows).count()
