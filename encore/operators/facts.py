@@ -46,6 +46,25 @@ def plays_per_artist_month(facts: DataFrame) -> DataFrame:
     )
 
 
+def top_k_per_group(rows: DataFrame, group: list[str], order: list[Column], k: int, spread: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, with their rank, in two exact steps.
+
+    Rows are first ranked inside (group, hash bucket) so no single task sorts a
+    whole large group; only each bucket's first ``k`` rows - a superset of the
+    group's first ``k`` - are then ranked per group.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c not in group]), F.lit(spread))
+    local = Window.partitionBy(*group, "__bucket").orderBy(*order)
+    candidates = (
+        rows.withColumn("__bucket", bucket)
+        .withColumn("__r", F.row_number().over(local))
+        .where(F.col("__r") <= k)
+        .drop("__bucket", "__r")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
+
+
 def top_songs_per_month(facts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played songs per month; ties by song_id."""
     counts = (
@@ -53,9 +72,8 @@ def top_songs_per_month(facts: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("year", "month", "song_id")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
-    w = Window.partitionBy("year", "month").orderBy(F.col("plays").desc(), F.col("song_id").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("year", "month", "rank", "song_id", "plays")
+    ranked = top_k_per_group(counts, ["year", "month"], [F.col("plays").desc(), F.col("song_id").asc()], k)
+    return ranked.select("year", "month", "rank", "song_id", "plays")
 
 
 def top_artists_by_listeners(facts: DataFrame, k: int = 20) -> DataFrame:

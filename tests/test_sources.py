@@ -70,7 +70,10 @@ def test_quarantine_reasons(spark):
 def test_catalog_merge(spark):
     catalog = catalog_rows(spark, {"track_id": "TR1", "song_id": "S1", "year": 1990},
                            {"track_id": "TR2", "song_id": "S2"}, {"track_id": "TR3", "song_id": "S3"})
-    body = lambda **kw: json.dumps({"song_id": "SX", "title": "T", **kw})
+
+    def body(**kw) -> str:
+        return json.dumps({"song_id": "SX", "title": "T", **kw})
+
     files = spark.createDataFrame(
         [
             ("song_data/A/B/C/TR1.json", body(song_id="S1", year=2001)),      # replaces TR1, absent fields null

@@ -82,3 +82,23 @@ def test_log_to_star_dedups_across_batches(spark, scratch):
     assert facts.select("songplay_id").distinct().count() == facts.count()
     time_rows = spark.read.parquet(os.path.join(out, "time")).count()
     assert time_rows == star.dim_time(all_rows).count()
+
+
+def test_one_hour_watermark_drops_only_late_rows(spark, scratch):
+    landing, out, cp = (os.path.join(scratch, n) for n in ("landing", "out", "cp"))
+    # Day 3 carries a row three days late.  Spark drops a row once it is older than the watermark
+    # the previous batch started with, so it is dropped here; rows within the watermark are counted.
+    days = [
+        [{"ts": BASE + 1000}, {"ts": BASE + 2000}],
+        [{"ts": BASE + DAY}],
+        [{"ts": BASE + 2 * DAY}],
+        [{"ts": BASE + 3 * DAY}, {"ts": BASE + 5000}, {"ts": BASE + 3 * DAY - 1000}],
+    ]
+    for i, rows in enumerate(days):
+        _deliver(spark, landing, i, rows, i)
+    final = {r.window_start: r.plays for r in LS.run_hourly_plays(LS.read_log_stream(spark, landing), out, cp, "1 hour").collect()}
+    exact = {r.window_start: r.plays for r in LS.run_hourly_plays(
+        LS.read_log_stream(spark, landing), os.path.join(scratch, "out2"), os.path.join(scratch, "cp2"), "3 days").collect()}
+    assert set(final) <= set(exact)
+    assert all(final[h] <= exact[h] for h in final)
+    assert sum(exact.values()) == 7 and sum(final.values()) == 6
