@@ -26,6 +26,15 @@ from encore.operators.star import filter_plays, is_play, time_columns
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
+# Per-listener sequences are scanned in UTC-hour buckets: a listener's rows
+# spread over as many tasks as the hours they were active in.
+SEQUENCE_BUCKET_MS = 3_600_000
+
+
+def time_bucket(ts: str = "ts") -> Column:
+    """The bucket of an epoch-millisecond time used to split per-listener sequences."""
+    return F.floor(F.col(ts) / F.lit(SEQUENCE_BUCKET_MS))
+
 
 def non_empty(c: str) -> Column:
     """The column's value, or null when it is empty text (a logged-out or guest row)."""
@@ -245,7 +254,7 @@ _LEVEL_ORDER = ["ts", "sessionId", "itemInSession", "level"]
 def level_changes(log: DataFrame) -> DataFrame:
     """Every row whose level differs from the listener's previous row, in time order."""
     keys = _level_keys(log)
-    seq = sequence.with_previous(keys, ["userId"], _LEVEL_ORDER, ["level"], utc_day_number("ts"))
+    seq = sequence.with_previous(keys, ["userId"], _LEVEL_ORDER, ["level"], time_bucket())
     changed = seq.where(F.col("prev_level").isNotNull() & (F.col("prev_level") != F.col("level")))
     return changed.select(
         F.col("userId").alias("user_id"),
@@ -258,10 +267,10 @@ def level_changes(log: DataFrame) -> DataFrame:
 def user_level_history(log: DataFrame) -> DataFrame:
     """Validity intervals of each listener's level: one row per unbroken run of a level."""
     keys = _level_keys(log)
-    day = utc_day_number("ts")
-    seq = sequence.with_previous(keys, ["userId"], _LEVEL_ORDER, ["level"], day)
+    bucket = time_bucket()
+    seq = sequence.with_previous(keys, ["userId"], _LEVEL_ORDER, ["level"], bucket)
     starts = F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))
-    numbered = sequence.with_running_count(seq, ["userId"], _LEVEL_ORDER, starts, day, "run_no")
+    numbered = sequence.with_running_count(seq, ["userId"], _LEVEL_ORDER, starts, bucket, "run_no")
     runs = numbered.groupBy("userId", "run_no").agg(
         F.min("level").alias("level"),
         F.min("ts").alias("__from"),
@@ -286,10 +295,10 @@ def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
     times (which never start a session) cannot be split between sessions.
     """
     plays = listener_plays(log).distinct().groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
-    day = utc_day_number("ts")
-    seq = sequence.with_previous(plays, ["userId"], ["ts"], ["ts"], day)
+    bucket = time_bucket()
+    seq = sequence.with_previous(plays, ["userId"], ["ts"], ["ts"], bucket)
     starts = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_ms))
-    numbered = sequence.with_running_count(seq, ["userId"], ["ts"], starts, day, "session_no")
+    numbered = sequence.with_running_count(seq, ["userId"], ["ts"], starts, bucket, "session_no")
     agg = numbered.groupBy("userId", "session_no").agg(
         F.min("ts").alias("__start"), F.max("ts").alias("__end"), F.sum("n").alias("plays")
     )
@@ -359,9 +368,35 @@ def first_last_play_per_user(log: DataFrame) -> DataFrame:
 def back_to_back_repeats(log: DataFrame) -> DataFrame:
     plays = filter_plays(log).where(F.col("ts").isNotNull() & F.col("song").isNotNull()).distinct()
     order = ["ts", "itemInSession", "song"]
-    seq = sequence.with_previous(plays, ["userId", "sessionId"], order, ["song"], utc_day_number("ts"))
+    seq = sequence.with_previous(plays, ["userId", "sessionId"], order, ["song"], time_bucket())
     repeats = seq.where(F.col("song") == F.col("prev_song"))
     return repeats.groupBy("song").agg(
         F.count(F.lit(1)).alias("repeats"),
         F.countDistinct(non_empty("userId")).alias("listeners"),
     )
+
+
+def week_start(d: Column) -> Column:
+    """The Monday that starts the ISO week of a date."""
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + F.lit(5), F.lit(7)).cast("int"))
+
+
+def listener_retention_weekly(log: DataFrame) -> DataFrame:
+    """Weekly retention: listeners of each first-play week still playing N weeks later.
+
+    Plays are reduced to one row per listener and ISO week before anything is
+    keyed by listener, so the first-week window runs over a few rows per
+    listener however many plays they have.
+    """
+    plays = listener_plays(log)
+    weekly = plays.groupBy("userId", week_start(utc_date("ts")).alias("week")).agg(F.count(F.lit(1)).alias("plays"))
+    first = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userId")))
+    offsets = first.withColumn("weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int"))
+    per_cell = offsets.groupBy("cohort_week", "weeks_since").agg(
+        F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays")
+    )
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("listeners"))).over(Window.partitionBy("cohort_week"))
+    return per_cell.select(
+        "cohort_week", "weeks_since", "listeners", size.alias("cohort_listeners"), "plays",
+        (F.col("listeners") / size).alias("retention"),
+    )

@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 task, so a listener with a third of the log becomes a third of the job in one
-task.  These helpers split each key's sequence into time buckets (UTC days by
-default) and run the window per ``(key, bucket)``; what a bucket needs from the
+task.  These helpers split each key's sequence into buckets (time buckets such
+as UTC hours) and run the window per ``(key, bucket)``; what a bucket needs from the
 buckets before it - the last row's values, or a running total - comes from a
 per-bucket summary that is small (one row per key and bucket) and is scanned
 per key.  The results equal those of the single ordered scan.

@@ -170,6 +170,18 @@ SELECT c.cohort AS cohort_month, CAST(date_trunc('month', {_DATE}) AS DATE) AS a
 FROM p JOIN c ON p.userId = c.userId GROUP BY ALL
 """
 
+LISTENER_RETENTION_WEEKLY_SQL = f"""
+WITH w AS (SELECT userId, CAST(date_trunc('week', {_DATE}) AS DATE) AS week, count(*) AS plays
+           FROM {_PLAYS} WHERE userId <> '' AND ts IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, min(week) OVER (PARTITION BY userId) AS cohort_week FROM w),
+g AS (SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_since, count(*) AS listeners,
+             CAST(sum(plays) AS BIGINT) AS plays FROM c GROUP BY ALL)
+SELECT cohort_week, weeks_since, listeners,
+       max(CASE WHEN weeks_since = 0 THEN listeners END) OVER (PARTITION BY cohort_week) AS cohort_listeners, plays,
+       listeners / max(CASE WHEN weeks_since = 0 THEN listeners END) OVER (PARTITION BY cohort_week) AS retention
+FROM g
+"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return listen_events(spark, data_dir)
@@ -283,3 +295,8 @@ def registration_cohort_activity(spark: SparkSession, data_dir: str) -> DataFram
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of plays per session."""
     return activity.approx_session_length_quantiles(_log(spark, data_dir))
+
+
+def listener_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners of each first-play ISO week still playing 0, 1, 2 ... weeks later."""
+    return activity.listener_retention_weekly(_log(spark, data_dir))

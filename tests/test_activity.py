@@ -28,6 +28,7 @@ CASES = [
     (J.first_last_play_per_user, J.FIRST_LAST_PLAY_PER_USER_SQL),
     (J.back_to_back_repeats, J.BACK_TO_BACK_REPEATS_SQL),
     (J.registration_cohort_activity, J.REGISTRATION_COHORT_ACTIVITY_SQL),
+    (J.listener_retention_weekly, J.LISTENER_RETENTION_WEEKLY_SQL),
 ]
 
 
