@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from encore.operators.delivery import merge_catalog
+from encore.operators.delivery import merge_catalog, tag_catalog_delivery
 from encore.sources import raw_json
 from encore.sources.json_files import read_catalog_files, read_log_files
 from tests.rows import catalog_rows
@@ -86,7 +86,7 @@ def test_catalog_merge(spark):
         ],
         "file_path string, body string",
     )
-    result = merge_catalog(catalog, files)
+    result = merge_catalog(catalog, tag_catalog_delivery(files))
     merged = {r.track_id: r for r in result.merged.collect()}
     assert set(merged) == {"TR1", "TR2", "TR3", "TR8"}
     assert merged["TR1"].year == 2001 and merged["TR1"].artist_id is None
@@ -95,5 +95,5 @@ def test_catalog_merge(spark):
     reasons = sorted((r.track_id, r.reason) for r in result.quarantine.collect())
     assert reasons == [("TR2", "conflicting_versions"), ("TR2", "conflicting_versions"), ("TR3", "unreadable"),
                        ("TR9", "bad_type")]
-    again = merge_catalog(result.merged, files).merged
+    again = merge_catalog(result.merged, tag_catalog_delivery(files)).merged
     assert sorted(again.collect()) == sorted(result.merged.collect())
