@@ -11,13 +11,28 @@ import duckdb
 import pandas as pd
 
 
-def duck(sql: str, data_dir: str) -> pd.DataFrame:
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(sql: str, data_dir: str) -> pd.DataFrame:
+    return _connect(data_dir).execute(sql).df()
+
+
+# Spark type names and the DuckDB types that hold the same values.
+_TYPES = {
+    "string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "timestamp": "TIMESTAMP",
+    "date": "DATE", "boolean": "BOOLEAN",
+}
+
+
+def duck_types(sql: str, data_dir: str) -> list[str]:
+    return [r[1] for r in _connect(data_dir).execute(f"DESCRIBE {sql}").fetchall()]
 
 
 def _is_null(v) -> bool:
@@ -70,6 +85,8 @@ def assert_same(spark_df, sql: str, data_dir: str, ignore: tuple[str, ...] = (),
     got = spark_df.toPandas()
     want = duck(sql, data_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    spark_types = [_TYPES.get(t, t) for _, t in spark_df.dtypes]
+    assert spark_types == duck_types(sql, data_dir), (spark_df.dtypes, duck_types(sql, data_dir))
     cols = [c for c in got.columns if c not in ignore]
     assert len(got) == len(want), (len(got), len(want))
     if ordered:
