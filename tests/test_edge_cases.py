@@ -143,3 +143,20 @@ def test_overwrite_replaces_stale_partitions_and_files_are_gzip(spark, scratch):
     assert folders == ["year=1992"]
     files = glob.glob(os.path.join(scratch, "songs", "**", "*.parquet"), recursive=True)
     assert files and all(f.endswith(".gz.parquet") for f in files)
+
+
+def test_command_line_rebuild_from_json(spark, scratch):
+    import json as _json
+
+    from encore.__main__ import main
+
+    # Made-up delivery: one catalog file and one daily log file.
+    os.makedirs(f"{scratch}/in/song_data/A/B/C", exist_ok=True)
+    with open(f"{scratch}/in/song_data/A/B/C/TRABC.json", "w") as fh:
+        fh.write(_json.dumps({"song_id": "S1", "title": "Song A", "artist_id": "AR1", "year": 2001, "duration": 1.0}))
+    os.makedirs(f"{scratch}/in/log_data", exist_ok=True)
+    with open(f"{scratch}/in/log_data/2023-11-14-events.json", "w") as fh:
+        fh.write(_json.dumps({"page": "NextSong", "song": "Song A", "ts": 1700000000000, "userId": "9"}) + "\n")
+    main(["rebuild", "--input", f"file://{scratch}/in/", "--output", f"file://{scratch}/out"])
+    counts = {t: read_star_table(spark, f"{scratch}/out", t).count() for t in ["songs", "artists", "users", "time", "songplays"]}
+    assert counts == {"songs": 1, "artists": 1, "users": 1, "time": 1, "songplays": 1}
