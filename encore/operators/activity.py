@@ -268,9 +268,11 @@ def user_level_history(log: DataFrame) -> DataFrame:
     """Validity intervals of each listener's level: one row per unbroken run of a level."""
     keys = _level_keys(log)
     bucket = time_bucket()
-    seq = sequence.with_previous(keys, ["userId"], _LEVEL_ORDER, ["level"], bucket)
-    starts = F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))
-    numbered = sequence.with_running_count(seq, ["userId"], _LEVEL_ORDER, starts, bucket, "run_no")
+    numbered = sequence.scan_sequence(
+        keys, ["userId"], _LEVEL_ORDER, ["level"], bucket,
+        starts=lambda cur, prev: prev("level").isNull() | (prev("level") != cur("level")),
+        run_name="run_no",
+    )
     runs = numbered.groupBy("userId", "run_no").agg(
         F.min("level").alias("level"),
         F.min("ts").alias("__from"),
@@ -296,9 +298,11 @@ def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
     """
     plays = listener_plays(log).distinct().groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
     bucket = time_bucket()
-    seq = sequence.with_previous(plays, ["userId"], ["ts"], ["ts"], bucket)
-    starts = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_ms))
-    numbered = sequence.with_running_count(seq, ["userId"], ["ts"], starts, bucket, "session_no")
+    numbered = sequence.scan_sequence(
+        plays, ["userId"], ["ts"], ["ts"], bucket,
+        starts=lambda cur, prev: prev("ts").isNull() | ((cur("ts") - prev("ts")) > F.lit(gap_ms)),
+        run_name="session_no",
+    )
     agg = numbered.groupBy("userId", "session_no").agg(
         F.min("ts").alias("__start"), F.max("ts").alias("__end"), F.sum("n").alias("plays")
     )

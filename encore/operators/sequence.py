@@ -2,11 +2,18 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 task, so a listener with a third of the log becomes a third of the job in one
-task.  These helpers split each key's sequence into buckets (time buckets such
-as UTC hours) and run the window per ``(key, bucket)``; what a bucket needs from the
-buckets before it - the last row's values, or a running total - comes from a
-per-bucket summary that is small (one row per key and bucket) and is scanned
-per key.  The results equal those of the single ordered scan.
+task.  ``scan_sequence`` splits each key's sequence into buckets (time buckets
+such as UTC hours) and runs the window per ``(key, bucket)``; what a bucket
+needs from the buckets before it - the previous bucket's last row, and how
+many runs started before it - comes from a per-bucket summary that is small
+(one row per key and bucket) and is scanned per key.  The results equal those
+of a single ordered scan per key.
+
+The rows are shuffled once, on ``(key, bucket)``.  The summary is cut from the
+windowed rows themselves (the first row of each bucket carries the bucket's
+figures and its whole first row), so both branches read the same shuffle, and
+it is joined back on the same columns, so the large side keeps its
+partitioning through the join.  Keys may be null; a null key is its own group.
 
 The bucket must be non-decreasing along the order: ordering rows by ``order``
 inside a key must never put a later bucket before an earlier one.
@@ -14,83 +21,131 @@ inside a key must never put a later bucket before an earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+Accessor = Callable[[str], Column]
+StartRule = Callable[[Accessor, Accessor], Column]
 
+_BUCKET = "__seq_bucket"
 _RN = "__seq_rn"
 _LAST = "__seq_last"
+_FIRST = "__seq_first"
 _CARRY = "__seq_carry"
+_FLAG = "__seq_flag"
 _RUN = "__seq_run"
 _TOTAL = "__seq_total"
+_FIRST_FLAG = "__seq_first_flag"
 _OFFSET = "__seq_offset"
 
 
-def _attach(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join a per-(key, bucket) summary back, null-safe on the keys."""
-    renamed = summary.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in summary.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    out = df.join(renamed, cond, "left")
-    return out.drop(*[f"__r_{k}" for k in keys])
+def _filler(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(dtype)
 
 
-def with_previous(
+def _with_group_columns(df: DataFrame, key: list[str], bucket: Column) -> tuple[DataFrame, list[str], list[str]]:
+    """Add non-null stand-ins for the key columns and the bucket.
+
+    Each key becomes (value or a filler, is-null flag), so that a null key is a
+    group of its own and a plain equi-join on these columns matches null-safely
+    while keeping the hash partitioning the window already produced.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols: dict[str, Column] = {}
+    key_cols: list[str] = []
+    for i, k in enumerate(key):
+        cols[f"__seq_k{i}"] = F.coalesce(F.col(k), _filler(types[k]))
+        cols[f"__seq_n{i}"] = F.col(k).isNull()
+        key_cols += [f"__seq_k{i}", f"__seq_n{i}"]
+    cols[_BUCKET] = bucket
+    return df.withColumns(cols), key_cols, key_cols + [_BUCKET]
+
+
+def _flag(rule: StartRule, cur: Accessor, prev: Accessor) -> Column:
+    return F.coalesce(rule(cur, prev).cast("long"), F.lit(0).cast("long"))
+
+
+def scan_sequence(
     df: DataFrame,
     key: list[str],
     order: list[str],
     carry: list[str],
     bucket: Column,
+    starts: StartRule | None = None,
+    run_name: str | None = None,
     prefix: str = "prev_",
 ) -> DataFrame:
-    """Add ``<prefix><c>`` for each ``c`` in ``carry``: its value on the previous row of the key.
+    """One ordered pass over each key's rows.
 
-    Rows are ordered by ``order`` within each ``key``; the first row of a key
-    gets nulls.  Equivalent to ``lag(c).over(partitionBy(key).orderBy(order))``.
+    Adds ``<prefix><c>`` for each ``c`` in ``carry``: the value on the previous
+    row of the key (null on its first row), as ``lag`` over
+    ``partitionBy(key).orderBy(order)`` would.  With ``starts`` and
+    ``run_name``, also numbers runs: ``starts(cur, prev)`` says whether a row
+    starts a new run, given accessors for its own columns and for the previous
+    row's ``carry`` columns (null before the first row), and ``run_name`` counts
+    the run starts from the key's first row up to this one.
     """
-    bcol = "__seq_bucket"
-    data = df.withColumn(bcol, bucket)
-    parts = key + [bcol]
+    data, key_cols, parts = _with_group_columns(df, key, bucket)
     w = Window.partitionBy(*parts).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.select(
         "*",
         *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry],
         F.row_number().over(w).alias(_RN),
+        F.last(F.struct(*carry)).over(whole).alias(_LAST),
     )
-    last = data.groupBy(*parts).agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias(_LAST)
-    )
-    per_key = Window.partitionBy(*key).orderBy(bcol)
-    carried = last.select(*parts, F.lag(_LAST).over(per_key).alias(_CARRY))
-    out = _attach(data, carried, parts)
+    summary_cols = [*parts, F.struct(*[F.col(c) for c in df.columns]).alias(_FIRST), _LAST]
+    if starts is not None:
+        in_bucket = F.when(F.col(_RN) > 1, _flag(starts, F.col, lambda c: F.col(f"{prefix}{c}"))).otherwise(F.lit(0))
+        data = data.withColumn(_FLAG, in_bucket.cast("long"))
+        data = data.withColumns({_RUN: F.sum(_FLAG).over(running), _TOTAL: F.sum(_FLAG).over(whole)})
+        summary_cols.append(_TOTAL)
+
+    per_key = Window.partitionBy(*key_cols).orderBy(_BUCKET)
+    summary = data.where(F.col(_RN) == 1).select(*summary_cols)
+    summary = summary.withColumn(_CARRY, F.lag(_LAST).over(per_key))
+    keep = [*parts, _CARRY]
+    if starts is not None:
+        first_flag = _flag(starts, lambda c: F.col(f"{_FIRST}.{c}"), lambda c: F.col(f"{_CARRY}.{c}"))
+        summary = summary.withColumn(_FIRST_FLAG, first_flag)
+        before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+        summary = summary.withColumn(
+            _OFFSET, F.coalesce(F.sum(F.col(_FIRST_FLAG) + F.col(_TOTAL)).over(before), F.lit(0).cast("long"))
+        )
+        keep += [_FIRST_FLAG, _OFFSET]
+
+    out = data.drop(_LAST, _TOTAL).join(summary.select(*keep), parts, "left")
     first = F.col(_RN) == 1
     out = out.withColumns(
         {f"{prefix}{c}": F.when(first, F.col(f"{_CARRY}.{c}")).otherwise(F.col(f"{prefix}{c}")) for c in carry}
     )
-    return out.drop(_RN, _CARRY, bcol)
+    if starts is not None and run_name is not None:
+        out = out.withColumn(run_name, F.col(_OFFSET) + F.col(_FIRST_FLAG) + F.col(_RUN))
+    helpers = [_RN, _CARRY, _FLAG, _RUN, _FIRST_FLAG, _OFFSET, *parts]
+    return out.drop(*[c for c in helpers if c in out.columns])
 
 
-def with_running_count(
-    df: DataFrame,
-    key: list[str],
-    order: list[str],
-    flag: Column,
-    bucket: Column,
-    name: str,
+def with_previous(
+    df: DataFrame, key: list[str], order: list[str], carry: list[str], bucket: Column, prefix: str = "prev_"
 ) -> DataFrame:
-    """Add ``name``: the number of rows with ``flag`` true from the key's first row to this one.
+    """Add ``<prefix><c>`` for each ``c`` in ``carry``: its value on the previous row of the key."""
+    return scan_sequence(df, key, order, carry, bucket, prefix=prefix)
 
-    Equivalent to a running ``sum(flag)`` over ``partitionBy(key).orderBy(order)``.
-    """
-    bcol = "__seq_bucket"
-    data = df.withColumn(bcol, bucket).withColumn("__seq_flag", flag.cast("long"))
-    parts = key + [bcol]
-    w = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.withColumn(_RUN, F.coalesce(F.sum("__seq_flag").over(w), F.lit(0)))
-    totals = data.groupBy(*parts).agg(F.coalesce(F.sum("__seq_flag"), F.lit(0)).alias(_TOTAL))
-    before = Window.partitionBy(*key).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, F.coalesce(F.sum(_TOTAL).over(before), F.lit(0)).alias(_OFFSET))
-    out = _attach(data, offsets, parts)
-    out = out.withColumn(name, F.col(_OFFSET) + F.col(_RUN))
-    return out.drop(_RUN, _OFFSET, "__seq_flag", bcol)
+
+def with_running_count(
+    df: DataFrame, key: list[str], order: list[str], flag: Column, bucket: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the number of rows with ``flag`` true from the key's first row to this one."""
+    flagged = df.withColumn("__seq_row_flag", flag)
+    out = scan_sequence(
+        flagged, key, order, [], bucket, starts=lambda cur, prev: cur("__seq_row_flag"), run_name=name
+    )
+    return out.drop("__seq_row_flag")
