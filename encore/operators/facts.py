@@ -12,6 +12,7 @@ from encore.functions.text import normal_form
 from encore.operators.star import (
     distinct_plays,
     filter_plays,
+    hot_titles,
     match_titles,
     songplay_columns,
     with_row_ids,
@@ -134,13 +135,15 @@ def ambiguous_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_title_and_artist(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id", "track_id"], on_artist=True)
+    hot = hot_titles(filter_plays(log))
+    pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id", "track_id"], on_artist=True, hot=hot)
     return with_row_ids(pairs.select(*songplay_columns(["track_id"])))
 
 
 def songplay_stable_id(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact with a content-derived text id: the play's eight fields and the catalog track."""
-    pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id", "track_id"])
+    hot = hot_titles(filter_plays(log))
+    pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id", "track_id"], hot=hot)
     return pairs.select(content_id(*PLAY_KEY, "track_id").alias("songplay_id"), *songplay_columns(["track_id"]))
 
 
@@ -158,19 +161,20 @@ def title_normalized_match(log: DataFrame, catalog: DataFrame) -> DataFrame:
     title_map = songs.join(titles, "norm").select("song", "title")
     records = catalog.select("title", "song_id", "artist_id", "track_id")
     mapping = title_map.join(records, "title").select(
-        F.col("song").alias("__song"),
+        F.col("song").alias("title"),
         "song_id",
         "artist_id",
         "track_id",
         F.when(F.col("song") == F.col("title"), F.lit("exact")).otherwise(F.lit("normalized")).alias("match_kind"),
     )
-    pairs = plays.join(mapping, plays["song"] == mapping["__song"], "inner")
+    hot = hot_titles(filter_plays(log))
+    pairs = match_titles(plays, mapping, ["song_id", "artist_id", "track_id", "match_kind"], hot=hot)
     return with_row_ids(pairs.select(*songplay_columns(["track_id"]), "match_kind"))
 
 
 def length_duration_mismatch(log: DataFrame, catalog: DataFrame, max_diff: float = 1.0) -> DataFrame:
     plays = filter_plays(log).select(*PLAY_KEY, "length").distinct()
-    pairs = match_titles(plays, catalog, ["track_id", "song_id", "duration"])
+    pairs = match_titles(plays, catalog, ["track_id", "song_id", "duration"], hot=hot_titles(filter_plays(log)))
     diff = F.col("length") - F.col("duration")
     return pairs.where(
         F.col("length").isNotNull() & F.col("duration").isNotNull() & (F.abs(diff) > F.lit(max_diff))

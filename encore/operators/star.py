@@ -79,22 +79,76 @@ def distinct_plays(log: DataFrame) -> DataFrame:
     return filter_plays(log).select(*PLAY_KEY).distinct()
 
 
-def match_titles(plays: DataFrame, catalog: DataFrame, catalog_cols: list[str], *, on_artist: bool = False) -> DataFrame:
+# A title is split over several join tasks once its plays exceed this many rows per task.
+ROWS_PER_JOIN_TASK = 2_000_000
+
+# Only titles holding at least this share of all plays are considered for splitting,
+# which bounds the list of split titles to 1 / HOT_TITLE_SHARE entries.
+HOT_TITLE_SHARE = 0.001
+
+
+def hot_titles(plays: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK, share: float = HOT_TITLE_SHARE) -> dict[str, int]:
+    """Titles with so many plays that one join task per title would be a straggler.
+
+    Returns ``{title: ways}``: into how many parts each such title's plays are
+    split.  Counting reads only the ``song`` column and aggregates partially
+    before the shuffle; the returned map holds at most ``1 / share`` titles, so
+    it is small whatever the data size.
+    """
+    counts = plays.where(F.col("song").isNotNull()).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    floor = F.greatest(F.lit(share) * total, F.lit(float(rows_per_task)))
+    hot = counts.where(F.col("n") > floor).select(
+        "song", F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("ways")
+    )
+    return {r.song: int(r.ways) for r in hot.collect()}
+
+
+def match_titles(
+    plays: DataFrame,
+    catalog: DataFrame,
+    catalog_cols: list[str],
+    *,
+    on_artist: bool = False,
+    hot: dict[str, int] | None = None,
+) -> DataFrame:
     """Pair each play with every catalog record whose title equals its song exactly.
 
     An inner equi-join: null songs or titles never match and unmatched plays
     drop out.  With ``on_artist`` the artist name must match exactly as well.
     The catalog is not forced into a broadcast; Spark broadcasts it only when
     its measured size is under the broadcast threshold, and otherwise shuffles
-    both sides, with adaptive execution splitting a title that holds a large
-    share of the plays.
+    both sides.
+
+    Titles listed in ``hot`` (see ``hot_titles``) are joined apart: each of
+    their plays gets one of ``ways`` salt values from a hash of the play, and
+    their catalog records are copied once per salt value, so a title with a
+    large share of the plays is spread over ``ways`` tasks instead of one.
     """
     cols = ["title"] + (["artist_name"] if on_artist else []) + [c for c in catalog_cols if c not in ("title", "artist_name")]
     cat = catalog.select(*cols).where(F.col("title").isNotNull())
-    cond = plays["song"] == cat["title"]
-    if on_artist:
-        cond = cond & (plays["artist"] == cat["artist_name"])
-    return plays.join(cat, cond, "inner")
+
+    def join(p: DataFrame, c: DataFrame, extra: list[str]) -> DataFrame:
+        cond = p["song"] == c["title"]
+        if on_artist:
+            cond = cond & (p["artist"] == c["artist_name"])
+        for e in extra:
+            cond = cond & (p[e] == c[e])
+        return p.join(c, cond, "inner").drop(*[c[e] for e in extra])
+
+    if not hot:
+        return join(plays, cat, [])
+    titles = list(hot)
+    ways = F.create_map(*[x for t, w in hot.items() for x in (F.lit(t), F.lit(w))])
+    hot_plays = plays.where(F.col("song").isin(titles)).withColumn(
+        "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in plays.columns]), ways[F.col("song")]).cast("int")
+    )
+    hot_cat = cat.where(F.col("title").isin(titles)).withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), ways[F.col("title")] - 1))
+    )
+    cold_plays = plays.where(~F.col("song").isin(titles))
+    cold_cat = cat.where(~F.col("title").isin(titles))
+    return join(hot_plays, hot_cat, ["__salt"]).drop("__salt").unionByName(join(cold_plays, cold_cat, []))
 
 
 def songplay_columns(extra: list[str] | None = None) -> list[Column]:
@@ -123,13 +177,12 @@ def with_row_ids(df: DataFrame, name: str = "songplay_id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
 
 
-def fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The songplays fact: distinct plays paired with every catalog record of their exact title."""
-    pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id"])
-    return with_row_ids(pairs.select(*songplay_columns()))
-
+def fact_songplays(log: DataFrame, catalog: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+    """The songplays fact: distinct plays paired with every catalog record of their exact title.
 
-def fact_songplays_with_track(log: DataFrame, catalog: DataFrame, *, on_artist: bool = False) -> DataFrame:
-    """The fact plus the track_id of the catalog record each play was matched to."""
-    pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id", "track_id"], on_artist=on_artist)
-    return with_row_ids(pairs.select(*songplay_columns(["track_id"])))
+    Titles whose plays would overload one join task are found first, from the
+    raw plays' title counts, and split (see ``match_titles``).
+    """
+    hot = hot_titles(filter_plays(log), rows_per_task)
+    pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id"], hot=hot)
+    return with_row_ids(pairs.select(*songplay_columns()))

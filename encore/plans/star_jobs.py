@@ -97,7 +97,8 @@ def filter_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_plays_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play row paired with every catalog record sharing its exact title."""
     plays = star.filter_plays(listen_events(spark, data_dir)).select("ts", "userId", "song")
-    pairs = star.match_titles(plays, catalog_records(spark, data_dir), ["track_id", "song_id", "artist_id"])
+    catalog = catalog_records(spark, data_dir)
+    pairs = star.match_titles(plays, catalog, ["track_id", "song_id", "artist_id"], hot=star.hot_titles(plays))
     return pairs.select("ts", "userId", "song", "track_id", "song_id", "artist_id")
 
 

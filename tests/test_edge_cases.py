@@ -160,3 +160,20 @@ def test_command_line_rebuild_from_json(spark, scratch):
     main(["rebuild", "--input", f"file://{scratch}/in/", "--output", f"file://{scratch}/out"])
     counts = {t: read_star_table(spark, f"{scratch}/out", t).count() for t in ["songs", "artists", "users", "time", "songplays"]}
     assert counts == {"songs": 1, "artists": 1, "users": 1, "time": 1, "songplays": 1}
+
+
+def test_hot_titles_are_split_without_changing_the_pairs(spark):
+    catalog = catalog_rows(spark, {"song_id": "S1", "title": "Intro"}, {"song_id": "S2", "title": "Intro"},
+                           {"song_id": "S3", "title": "Other"}, {"song_id": "S4", "title": None})
+    rows = [{"song": "Intro", "ts": i, "userId": str(i % 7)} for i in range(300)]
+    rows += [{"song": "Other", "ts": i} for i in range(20)] + [{"song": None, "ts": 1}, {"song": "Missing", "ts": 2}]
+    log = log_rows(spark, *rows)
+    hot = star.hot_titles(star.filter_plays(log), rows_per_task=50, share=0.01)
+    assert hot == {"Intro": 6}
+    plays = star.distinct_plays(log)
+    split = star.match_titles(plays, catalog, ["song_id"], hot=hot).select("ts", "userId", "song_id")
+    plain = star.match_titles(plays, catalog, ["song_id"]).select("ts", "userId", "song_id")
+    assert split.count() == 620
+    assert sorted(split.collect()) == sorted(plain.collect())
+    facts = star.fact_songplays(log, catalog, rows_per_task=50)
+    assert facts.count() == 620 and facts.select("songplay_id").distinct().count() == 620
