@@ -162,3 +162,55 @@ def star_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
         star.dim_time(log),
         star.fact_songplays(log, catalog),
     )
+
+
+SCAN_PARQUET_PARTITIONED_SQL = FACT_SONGPLAYS_SQL
+
+SCAN_PARQUET_FLAT_SQL = DIM_USERS_SQL
+
+STORAGE_ROOT_URI_SQL = FULL_REBUILD_SQL
+
+SINK_OVERWRITE_SQL = f"""
+WITH t AS ({DIM_TIME_SQL}), last AS (SELECT max(year * 100 + month) AS ym FROM t)
+SELECT year, month, count(*) AS rows FROM t, last WHERE year * 100 + month = last.ym GROUP BY year, month
+"""
+
+
+def scan_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored songplays table read back whole from its year/month folders."""
+    return read_star_table(spark, _stored_facts(spark, data_dir), "songplays")
+
+
+def scan_parquet_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored (unpartitioned) users table read back."""
+    root = fresh_dir(spark, "star")
+    write_star_table(star.dim_users(listen_events(spark, data_dir)), root, "users")
+    return read_star_table(spark, root, "users")
+
+
+def _as_uri(path: str) -> str:
+    """A path as a URI: unchanged when it has a scheme, ``file://`` otherwise."""
+    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+
+
+def storage_root_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild with the output root given as a URI (``file://`` for a plain path)."""
+    log, catalog = _inputs(spark, data_dir)
+    return pipelines.full_rebuild(spark, log, catalog, _as_uri(fresh_dir(spark, "star")) + "/")
+
+
+def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the time table with its last month only; the earlier months' folders are gone.
+
+    Returns (year, month, rows) of every partition the table holds afterwards.
+    """
+    log = listen_events(spark, data_dir)
+    root = fresh_dir(spark, "star")
+    time = star.dim_time(log)
+    write_star_table(time, root, "time")
+    stored = read_star_table(spark, root, "time")
+    last = stored.agg(F.max(F.col("year") * 100 + F.col("month"))).first()[0]
+    newest = star.dim_time(log).where((F.col("year") * 100 + F.col("month")) == F.lit(last))
+    write_star_table(newest, root, "time")
+    after = read_star_table(spark, root, "time")
+    return after.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))

@@ -20,6 +20,10 @@ CASES = [
     (TJ.output_audit, TJ.OUTPUT_AUDIT_SQL, ()),
     (TJ.reload_selected_months, TJ.RELOAD_SELECTED_MONTHS_SQL, ("songplay_id",)),
     (TJ.star_reference_check, TJ.STAR_REFERENCE_CHECK_SQL, ()),
+    (TJ.scan_parquet_partitioned, TJ.SCAN_PARQUET_PARTITIONED_SQL, ("songplay_id",)),
+    (TJ.scan_parquet_flat, TJ.SCAN_PARQUET_FLAT_SQL, ()),
+    (TJ.storage_root_uri, TJ.STORAGE_ROOT_URI_SQL, ()),
+    (TJ.sink_overwrite, TJ.SINK_OVERWRITE_SQL, ()),
     (D.ingest_log_json, D.INGEST_LOG_JSON_SQL, ()),
     (D.ingest_catalog_json, D.INGEST_CATALOG_JSON_SQL, ()),
     (D.quarantine_log_lines, D.QUARANTINE_LOG_LINES_SQL, ()),
