@@ -214,3 +214,18 @@ def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     write_star_table(newest, root, "time")
     after = read_star_table(spark, root, "time")
     return after.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def sink_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the songs table and report the codec of every data file it holds.
+
+    Returns (compression, files, rows): the codec read from each file name, the
+    number of files with it and the rows they hold.
+    """
+    root = fresh_dir(spark, "star")
+    write_star_table(star.dim_songs(catalog_records(spark, data_dir)), root, "songs")
+    files = read_star_table(spark, root, "songs").select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"\.([A-Za-z0-9]+)\.parquet$", 1).alias("compression"),
+        F.col("_metadata.file_name").alias("file"),
+    )
+    return files.groupBy("compression").agg(F.countDistinct("file").alias("files"), F.count(F.lit(1)).alias("rows"))

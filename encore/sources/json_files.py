@@ -33,16 +33,22 @@ def read_catalog_files(spark: SparkSession, root: str, mode: str = "PERMISSIVE",
 
 
 def read_log_files(
-    spark: SparkSession, root: str, layout: str = "flat", infer: bool = False, mode: str = "PERMISSIVE"
+    spark: SparkSession,
+    root: str,
+    layout: str = "flat",
+    infer: bool = False,
+    mode: str = "PERMISSIVE",
+    pattern: str | None = None,
 ) -> DataFrame:
     """The daily log files under ``root`` as typed rows, with the file each came from.
 
-    ``layout`` is ``flat`` or ``nested`` (year/month folders).  With
-    ``infer=True`` the schema is inferred from the data (one extra pass).
+    ``layout`` is ``flat`` or ``nested`` (year/month folders); ``pattern``
+    names another file glob below ``root``.  With ``infer=True`` the schema is
+    inferred from the data (one extra pass over it).
     """
     reader = spark.read.option("mode", mode)
     if not infer:
         reader = reader.schema(LOG_FIELDS)
-    df = reader.json(join_path(root, LOG_LAYOUTS[layout]))
+    df = reader.json(join_path(root, pattern or LOG_LAYOUTS[layout]))
     log_file = F.regexp_extract(F.col("_metadata.file_path"), r"(log_data/.*)$", 1)
     return df.select(*[c for c in df.columns], log_file.alias("log_file"))

@@ -36,3 +36,9 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql, ignore):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), sql, data_dir, ignore=ignore)
+
+
+def test_written_files_are_gzip(spark, sf001):
+    rows = TJ.sink_gzip(spark, sf001).collect()
+    assert [r.compression for r in rows] == ["gz"]
+    assert rows[0].rows == TJ.songs_partition_folders(spark, sf001).agg({"rows": "sum"}).first()[0]
