@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from encore.plans import delivery_jobs as D
+from encore.plans import star_jobs
 from encore.plans import table_jobs as TJ
 from tests.helpers import assert_same
 
@@ -41,4 +42,4 @@ def test_matches_sql(spark, request, folder, job, sql, ignore):
 def test_written_files_are_gzip(spark, sf001):
     rows = TJ.sink_gzip(spark, sf001).collect()
     assert [r.compression for r in rows] == ["gz"]
-    assert rows[0].rows == TJ.songs_partition_folders(spark, sf001).agg({"rows": "sum"}).first()[0]
+    assert rows[0].rows == star_jobs.dim_songs(spark, sf001).count()
