@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import facts, star
 from encore.plans.star_jobs import _DISTINCT_PLAYS, _START, DIM_USERS_SQL, FACT_SONGPLAYS_SQL

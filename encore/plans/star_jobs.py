@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.functions.time import epoch_millis_to_timestamp
 from encore.operators import star

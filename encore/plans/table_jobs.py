@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.operators import star
 from encore.plans import pipelines
 from encore.plans.star_jobs import DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_TIME_SQL, DIM_USERS_SQL, FACT_SONGPLAYS_SQL
-from encore.sources.storage import fresh_dir, join_path, read_slice, read_star_table, write_star_table
+from encore.sources.storage import fresh_dir, read_slice, read_star_table, write_star_table
 from encore.sources.tables import catalog_records, listen_events
 
 SONGS_IN_YEAR_SQL = f"""

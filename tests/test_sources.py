@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from encore.operators.delivery import merge_catalog, tag_catalog_delivery
 from encore.sources import raw_json
