@@ -46,9 +46,11 @@ def read_log_files(
     names another file glob below ``root``.  With ``infer=True`` the schema is
     inferred from the data (one extra pass over it).
     """
-    reader = spark.read.option("mode", mode)
+    reader = spark.read.option("mode", mode).option("basePath", root)
     if not infer:
         reader = reader.schema(LOG_FIELDS)
     df = reader.json(join_path(root, pattern or LOG_LAYOUTS[layout]))
+    if "log_file" in df.columns:  # already named by a log_file=... folder
+        return df
     log_file = F.regexp_extract(F.col("_metadata.file_path"), r"(log_data/.*)$", 1)
-    return df.select(*[c for c in df.columns], log_file.alias("log_file"))
+    return df.select(*df.columns, log_file.alias("log_file"))
