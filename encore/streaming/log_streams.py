@@ -62,11 +62,12 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     return spark.readStream.schema(RAW_LINES).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True) -> None:
+def _run(writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     query.awaitTermination()
+    return query
 
 
 def hourly_plays(stream: DataFrame, watermark: str) -> DataFrame:
@@ -124,25 +125,24 @@ def run_latest_levels(stream: DataFrame, table_root: str, checkpoint: str) -> Da
     ensure_table(spark, table_root, LATEST_LEVEL)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Micro-batches run one after another with consecutive ids, and every one of them
+        # writes a snapshot, so the previous snapshot is batch_id - 1 (read by partition).
         rows = batch.drop("__order")
-        current = read_batches(spark, table_root, LATEST_LEVEL)
-        prev_id = current.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        if prev_id is None:
-            merged = rows
-        else:
-            prev = current.where(F.col("batch") == prev_id).drop("batch")
-            merged = prev.join(rows.select("user_id"), "user_id", "left_anti").unionByName(rows)
+        prev = read_batches(spark, table_root, LATEST_LEVEL).where(F.col("batch") == batch_id - 1).drop("batch")
+        merged = prev.join(rows.select("user_id"), "user_id", "left_anti").unionByName(rows)
         write_batch(merged, table_root, batch_id)
 
-    _run(latest_levels(stream).writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return current_snapshot(spark, table_root)
+    query = _run(latest_levels(stream).writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    progress = query.lastProgress
+    return current_snapshot(spark, table_root, progress["batchId"] if progress else None)
 
 
-def current_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest snapshot of a keyed table maintained by ``run_latest_levels``."""
+def current_snapshot(spark: SparkSession, table_root: str, batch_id: int | None = None) -> DataFrame:
+    """A snapshot of a keyed table maintained by ``run_latest_levels``: the given batch's, or the latest."""
     rows = read_batches(spark, table_root, LATEST_LEVEL)
-    last = rows.agg(F.max("batch")).scalar()
-    return rows.where(F.col("batch") == last).drop("batch")
+    if batch_id is None:
+        batch_id = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == F.lit(batch_id)).drop("batch")
 
 
 # Per-batch ids: the batch id above bit 44, Spark's per-partition id (partition << 33 | row) below.
