@@ -32,3 +32,16 @@ def test_songplay_ids_unique(spark, odd):
     df = star_jobs.fact_songplays(spark, odd)
     stats = df.selectExpr("count(*) AS n", "count(DISTINCT songplay_id) AS d").first()
     assert stats.n == stats.d > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fact_with_split_titles_matches_sql(spark, request, folder):
+    from encore.operators import star
+    from encore.sources.tables import catalog_records, listen_events
+
+    data_dir = request.getfixturevalue(folder)
+    log, catalog = listen_events(spark, data_dir), catalog_records(spark, data_dir)
+    assert star.hot_titles(star.filter_plays(log), rows_per_task=20)
+    facts = star.fact_songplays(log, catalog, rows_per_task=20)
+    assert_same(facts, star_jobs.FACT_SONGPLAYS_SQL, data_dir, ignore=("songplay_id",))
+    assert facts.select("songplay_id").distinct().count() == facts.count()
