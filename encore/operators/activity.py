@@ -290,31 +290,58 @@ def user_level_history(log: DataFrame) -> DataFrame:
     )
 
 
-def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def gap_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions derived from play times: a new one after more than ``gap_ms`` idle.
 
-    Plays are collapsed to one row per (listener, ts) with a count, so equal
-    times (which never start a session) cannot be split between sessions.
+    One row per (userId, session_no) with the first and last ts, the play
+    count and the level of the session's first play.  Plays are collapsed to
+    one row per (listener, ts) with a count first, so equal times (which never
+    start a session) cannot be split between sessions; at equal times 'paid'
+    is taken as the level.
     """
-    plays = listener_plays(log).distinct().groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
+    plays = (
+        listener_plays(log)
+        .distinct()
+        .groupBy("userId", "ts")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("level").alias("level"))
+    )
     bucket = time_bucket()
     numbered = sequence.scan_sequence(
         plays, ["userId"], ["ts"], ["ts"], bucket,
         starts=lambda cur, prev: prev("ts").isNull() | ((cur("ts") - prev("ts")) > F.lit(gap_ms)),
         run_name="session_no",
     )
-    agg = numbered.groupBy("userId", "session_no").agg(
-        F.min("ts").alias("__start"), F.max("ts").alias("__end"), F.sum("n").alias("plays")
+    return numbered.groupBy("userId", "session_no").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.sum("n").alias("plays"),
+        F.min_by("level", "ts").alias("first_level"),
     )
-    return agg.select(
+
+
+def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions derived from play times per listener, a new one after ``gap_ms`` idle."""
+    sessions = gap_sessions(log, gap_ms)
+    return sessions.select(
         F.col("userId").alias("user_id"),
         F.col("session_no").cast("int").alias("session_no"),
-        epoch_millis_to_timestamp("__start").alias("started"),
-        epoch_millis_to_timestamp("__end").alias("ended"),
+        epoch_millis_to_timestamp("start_ts").alias("started"),
+        epoch_millis_to_timestamp("end_ts").alias("ended"),
         "plays",
     )
 
 
+def sessions_per_day_by_level(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Gap-derived sessions per UTC day of their start and level of their first play."""
+    sessions = gap_sessions(log, gap_ms)
+    agg = sessions.groupBy(utc_date("start_ts").alias("event_date"), F.col("first_level").alias("level")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.countDistinct("userId").alias("listeners"),
+        F.sum("plays").alias("plays"),
+    )
+    return agg.withColumn("plays_per_session", F.col("plays") / F.col("sessions"))
+
+
 def user_latest_level(log: DataFrame) -> DataFrame:
     """Each listener's attributes and level at their latest play.
 

@@ -70,6 +70,18 @@ SELECT userId AS user_id, CAST(sn AS INTEGER) AS session_no, {_TS.format('min(ts
 FROM k GROUP BY userId, sn
 """
 
+SESSIONS_PER_DAY_BY_LEVEL_SQL = f"""
+WITH p AS (SELECT userId, ts, count(*) AS n, max(level) AS level FROM (SELECT DISTINCT * FROM {_PLAYS})
+           WHERE userId <> '' AND ts IS NOT NULL GROUP BY userId, ts),
+s AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS st
+      FROM p WINDOW w AS (PARTITION BY userId ORDER BY ts)),
+k AS (SELECT *, sum(st) OVER (PARTITION BY userId ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sn FROM s),
+g AS (SELECT userId, sn, min(ts) AS start_ts, sum(n) AS plays, arg_min_null(level, ts) AS first_level FROM k GROUP BY userId, sn)
+SELECT CAST(make_timestamp(start_ts * 1000) AS DATE) AS event_date, first_level AS level, count(*) AS sessions,
+       count(DISTINCT userId) AS listeners, CAST(sum(plays) AS BIGINT) AS plays, sum(plays) / count(*) AS plays_per_session
+FROM g GROUP BY ALL
+"""
+
 LISTENING_SECONDS_PER_USER_SQL = f"""
 SELECT userId AS user_id, level, coalesce(sum(length), 0.0) AS seconds, count(*) AS plays,
        count(DISTINCT song) AS songs
@@ -300,3 +312,8 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def listener_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners of each first-play ISO week still playing 0, 1, 2 ... weeks later."""
     return activity.listener_retention_weekly(_log(spark, data_dir))
+
+
+def sessions_per_day_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-derived sessions, listeners and plays per session by start day and first-play level."""
+    return activity.sessions_per_day_by_level(_log(spark, data_dir))
