@@ -91,17 +91,17 @@ def hot_titles(plays: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK, share:
     """Titles with so many plays that one join task per title would be a straggler.
 
     Returns ``{title: ways}``: into how many parts each such title's plays are
-    split.  Counting reads only the ``song`` column and aggregates partially
-    before the shuffle; the returned map holds at most ``1 / share`` titles, so
-    it is small whatever the data size.
+    split - titles with more than ``rows_per_task`` plays and at least
+    ``share`` of all plays.  One job reads only the ``song`` column, counts per
+    title with partial aggregation, and returns the total with the titles over
+    ``rows_per_task`` (at most total / rows_per_task of them); the map kept
+    holds at most ``1 / share`` titles, so it is small whatever the data size.
     """
     counts = plays.where(F.col("song").isNotNull()).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    floor = F.greatest(F.lit(share) * total, F.lit(float(rows_per_task)))
-    hot = counts.where(F.col("n") > floor).select(
-        "song", F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("ways")
-    )
-    return {r.song: int(r.ways) for r in hot.collect()}
+    big = F.when(F.col("n") > F.lit(rows_per_task), F.struct("song", "n"))
+    row = counts.agg(F.sum("n").alias("total"), F.collect_list(big).alias("big")).first()
+    total = row.total or 0
+    return {r.song: -(-int(r.n) // rows_per_task) for r in row.big if r.n >= share * total}
 
 
 def match_titles(
