@@ -7,6 +7,7 @@ import os
 
 from encore.plans.pipelines import ALL_TABLES, rebuild_from_json
 from encore.sources.storage import read_star_table
+from tests.helpers import sortable
 
 
 def _write(path: str, text: str) -> None:
@@ -49,3 +50,12 @@ def test_nested_log_rebuild_is_repeatable(spark, scratch):
         assert _rows(spark, f"{scratch}/a", table) == _rows(spark, f"{scratch}/b", table), table
     songs = read_star_table(spark, f"{scratch}/a", "songs").collect()
     assert {r.song_id: r.artist_id for r in songs}["S3"] is None
+
+
+def test_command_line_report(spark, scratch, sf001):
+    from encore.__main__ import main
+    from encore.plans import fact_jobs
+
+    main(["report", "plays_per_song", "--data", sf001, "--output", f"{scratch}/report"])
+    stored = spark.read.parquet(f"{scratch}/report")
+    assert sortable(stored.collect()) == sortable(fact_jobs.plays_per_song(spark, sf001).collect())
