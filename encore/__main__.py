@@ -32,6 +32,7 @@ def _job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run a rebuild or a report."""
     parser = argparse.ArgumentParser(prog="encore")
     sub = parser.add_subparsers(dest="command", required=True)
     rebuild = sub.add_parser("rebuild", help="JSON deliveries to the five star tables")

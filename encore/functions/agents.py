@@ -17,6 +17,7 @@ def _col(c: Column | str) -> Column:
 
 
 def os_family(agent: Column | str) -> Column:
+    """Operating system named by the first OS token found in the user agent; Other when none or null."""
     agent = _col(agent)
     out = None
     for token, name in OS_TOKENS:
@@ -26,6 +27,7 @@ def os_family(agent: Column | str) -> Column:
 
 
 def browser_family(agent: Column | str) -> Column:
+    """Browser family named by the first browser rule whose token is found; Other when none or null."""
     agent = _col(agent)
     out = None
     for tokens, name in BROWSER_TOKENS:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 
 def normal_form_text(s: str | None) -> str | None:
+    """The title normal form of one string (None stays None)."""
     if s is None:
         return None
     folded = unicodedata.normalize("NFKC", s).casefold()

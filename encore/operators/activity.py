@@ -42,6 +42,7 @@ def non_empty(c: str) -> Column:
 
 
 def has_listener(c: str = "userId") -> Column:
+    """True for rows with a non-null, non-empty listener id."""
     return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
 
 
@@ -51,6 +52,7 @@ def listener_plays(log: DataFrame) -> DataFrame:
 
 
 def plays_by_weekday_hour(time_dim: DataFrame) -> DataFrame:
+    """Plays per (weekday, hour) cell of the time dimension, rows without a time left out."""
     return (
         time_dim.where(F.col("start_time").isNotNull())
         .groupBy("weekday", "hour")
@@ -59,6 +61,7 @@ def plays_by_weekday_hour(time_dim: DataFrame) -> DataFrame:
 
 
 def daily_active_listeners(log: DataFrame) -> DataFrame:
+    """Per UTC day: distinct listeners, distinct listeners with a paid play, and play rows."""
     plays = listener_plays(log)
     return plays.groupBy(utc_date("ts").alias("event_date")).agg(
         F.countDistinct("userId").alias("listeners"),
@@ -78,6 +81,7 @@ def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def monthly_active_listeners_by_level(log: DataFrame) -> DataFrame:
+    """Distinct listeners per UTC (year, month) and the level they played at."""
     plays = listener_plays(log)
     cal = utc_calendar("ts")
     return plays.groupBy(cal["year"].alias("year"), cal["month"].alias("month"), "level").agg(
@@ -86,6 +90,7 @@ def monthly_active_listeners_by_level(log: DataFrame) -> DataFrame:
 
 
 def listening_seconds_per_user(log: DataFrame) -> DataFrame:
+    """Per listener and level over distinct play rows: summed length (0 if none), plays, distinct songs."""
     plays = filter_plays(log).where(has_listener()).distinct()
     return plays.groupBy(F.col("userId").alias("user_id"), "level").agg(
         F.coalesce(F.sum("length"), F.lit(0.0)).alias("seconds"),
@@ -95,6 +100,7 @@ def listening_seconds_per_user(log: DataFrame) -> DataFrame:
 
 
 def anonymous_traffic_daily(log: DataFrame) -> DataFrame:
+    """Per UTC day and auth state of logged-out and guest rows: events, distinct sessions and pages."""
     rows = log.where(F.col("ts").isNotNull() & F.col("auth").isin("Logged Out", "Guest"))
     return rows.groupBy(utc_date("ts").alias("event_date"), "auth").agg(
         F.count(F.lit(1)).alias("events"),
@@ -104,6 +110,7 @@ def anonymous_traffic_daily(log: DataFrame) -> DataFrame:
 
 
 def user_agent_families(log: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per (browser family, operating system)."""
     plays = filter_plays(log)
     return plays.groupBy(browser_family("userAgent").alias("browser"), os_family("userAgent").alias("os")).agg(
         F.count(F.lit(1)).alias("plays"),
@@ -112,6 +119,7 @@ def user_agent_families(log: DataFrame) -> DataFrame:
 
 
 def page_counts_daily(log: DataFrame) -> DataFrame:
+    """Events and distinct listeners per UTC day and exact page text."""
     return log.groupBy(utc_date("ts").alias("event_date"), "page").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct(non_empty("userId")).alias("listeners"),
@@ -119,6 +127,7 @@ def page_counts_daily(log: DataFrame) -> DataFrame:
 
 
 def plays_by_location(log: DataFrame) -> DataFrame:
+    """Plays, paid plays, distinct listeners and paid share per listener location."""
     plays = filter_plays(log)
     agg = plays.groupBy("location").agg(
         F.count(F.lit(1)).alias("plays"),
@@ -152,12 +161,14 @@ def registration_cohort_activity(log: DataFrame) -> DataFrame:
 
 
 def time_distinct(log: DataFrame) -> DataFrame:
+    """One time row per distinct play timestamp with its calendar fields and play count."""
     plays = filter_plays(log).where(F.col("ts").isNotNull())
     per_ts = plays.groupBy("ts").agg(F.count(F.lit(1)).alias("plays"))
     return per_ts.select(*time_columns("ts"), "plays")
 
 
 def exact_duplicate_events(log: DataFrame) -> DataFrame:
+    """Log rows occurring more than once (all columns compared), with their number of copies."""
     copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select(
         "log_file", "sessionId", "itemInSession", "ts", "userId", "page", "copies"
@@ -165,6 +176,7 @@ def exact_duplicate_events(log: DataFrame) -> DataFrame:
 
 
 def late_log_rows(log: DataFrame) -> DataFrame:
+    """Rows whose UTC day is before the day in their file name, with the days of delay."""
     file_date = date_from_log_file("log_file")
     rows = log.where(F.col("ts").isNotNull()).withColumn("__file_date", file_date)
     late = rows.where(utc_date("ts") < F.col("__file_date"))
@@ -209,6 +221,7 @@ def log_quality_report(log: DataFrame) -> DataFrame:
 
 
 def session_summary(log: DataFrame) -> DataFrame:
+    """Per (listener, logged session) over distinct rows: first and last time, events, plays, songs, seconds."""
     rows = log.distinct()
     play = is_play()
     agg = rows.groupBy("userId", "sessionId").agg(
@@ -228,6 +241,7 @@ def session_summary(log: DataFrame) -> DataFrame:
 
 
 def approx_session_length_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of plays per logged session."""
     plays = filter_plays(log).distinct()
     sessions = plays.groupBy("userId", "sessionId").agg(F.count(F.lit(1)).alias("n"))
     qs = [0.5, 0.9, 0.99]
@@ -376,6 +390,7 @@ def latest_order_struct() -> Column:
 
 
 def first_last_play_per_user(log: DataFrame) -> DataFrame:
+    """Each listener's first and last play time, the smallest song played then, and active days."""
     plays = listener_plays(log)
     # One row per listener and time, holding the smallest song played then (nulls last).
     per_ts = plays.groupBy("userId", "ts").agg(
@@ -397,6 +412,7 @@ def first_last_play_per_user(log: DataFrame) -> DataFrame:
 
 
 def back_to_back_repeats(log: DataFrame) -> DataFrame:
+    """Per song: plays that repeat the previous play of the same session, and the listeners doing so."""
     plays = filter_plays(log).where(F.col("ts").isNotNull() & F.col("song").isNotNull()).distinct()
     order = ["ts", "itemInSession", "song"]
     seq = sequence.with_previous(plays, ["userId", "sessionId"], order, ["song"], time_bucket())

@@ -35,11 +35,13 @@ def ts_in_year(year: int, ts: str = "ts") -> Column:
 
 
 def ts_in_month(year: int, month: int, ts: str = "ts") -> Column:
+    """``ts`` (epoch ms) falls in the UTC calendar month; a plain range the Parquet scan can skip on."""
     nxt = (year + 1, 1) if month == 12 else (year, month + 1)
     return (F.col(ts) >= F.lit(_epoch_ms(year, month))) & (F.col(ts) < F.lit(_epoch_ms(*nxt)))
 
 
 def plays_per_artist_month(facts: DataFrame) -> DataFrame:
+    """Facts, distinct listeners and distinct songs per artist and calendar month."""
     return facts.groupBy("artist_id", "year", "month").agg(
         F.count(F.lit(1)).alias("plays"),
         F.countDistinct(_non_empty("user_id")).alias("listeners"),
@@ -78,6 +80,7 @@ def top_songs_per_month(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_artists_by_listeners(facts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` artists with the most distinct listeners, then plays, then smallest id, ranked."""
     per_artist = (
         facts.where(F.col("artist_id").isNotNull())
         .groupBy("artist_id")
@@ -90,15 +93,18 @@ def top_artists_by_listeners(facts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def plays_per_song(facts: DataFrame) -> DataFrame:
+    """Facts per song id."""
     return facts.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
 
 
 def plays_per_song_level(facts: DataFrame) -> DataFrame:
+    """Facts per song id and level, ordered by song id with nulls last."""
     counts = facts.groupBy("song_id", "level").agg(F.count(F.lit(1)).alias("plays"))
     return counts.orderBy(F.col("song_id").asc_nulls_last(), F.col("level").asc_nulls_last())
 
 
 def users_by_level_gender(users: DataFrame) -> DataFrame:
+    """Users-table rows per (level, gender)."""
     return users.groupBy("level", "gender").agg(F.count(F.lit(1)).alias("users"))
 
 
@@ -135,6 +141,7 @@ def ambiguous_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_title_and_artist(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Facts (with track_id) matching both the exact title and the exact artist name."""
     hot = hot_titles(filter_plays(log))
     pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id", "track_id"], on_artist=True, hot=hot)
     return with_row_ids(pairs.select(*songplay_columns(["track_id"])))
@@ -173,6 +180,7 @@ def title_normalized_match(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def length_duration_mismatch(log: DataFrame, catalog: DataFrame, max_diff: float = 1.0) -> DataFrame:
+    """Matched plays whose logged length and catalog duration differ by more than ``max_diff`` seconds."""
     plays = filter_plays(log).select(*PLAY_KEY, "length").distinct()
     pairs = match_titles(plays, catalog, ["track_id", "song_id", "duration"], hot=hot_titles(filter_plays(log)))
     diff = F.col("length") - F.col("duration")

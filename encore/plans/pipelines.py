@@ -59,11 +59,13 @@ def write_activity_tables(log: DataFrame, catalog: DataFrame, root: str, **kwarg
 
 
 def catalog_to_dimensions(spark: SparkSession, catalog: DataFrame, root: str) -> DataFrame:
+    """Write songs and artists under ``root``; rows per written table."""
     write_catalog_tables(catalog, root)
     return table_counts(spark, root, CATALOG_TABLES)
 
 
 def activity_to_star(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
+    """Write users, time and songplays under ``root``; rows per written table."""
     write_activity_tables(log, catalog, root)
     return table_counts(spark, root, ACTIVITY_TABLES)
 

@@ -301,6 +301,7 @@ def run_incremental_ingest(stream: DataFrame, catalog: DataFrame, out_root: str,
 
 
 def all_null_fields(names: list[str]):
+    """True when every named field is null: the shape of an unreadable line."""
     cond = F.lit(True)
     for n in names:
         cond = cond & F.col(n).isNull()
