@@ -177,3 +177,14 @@ def test_hot_titles_are_split_without_changing_the_pairs(spark):
     assert sorted(split.collect()) == sorted(plain.collect())
     facts = star.fact_songplays(log, catalog, rows_per_task=50)
     assert facts.count() == 620 and facts.select("songplay_id").distinct().count() == 620
+
+
+def test_dynamic_overwrite_replaces_only_written_partitions(spark, scratch):
+    from encore.sources.storage import read_table, write_table
+
+    first = spark.createDataFrame([(2023, 11, "a"), (2023, 12, "b")], "year int, month int, v string")
+    write_table(first, f"{scratch}/t", ["year", "month"])
+    second = spark.createDataFrame([(2023, 12, "c")], "year int, month int, v string")
+    write_table(second, f"{scratch}/t", ["year", "month"], dynamic=True)
+    rows = sorted((r.year, r.month, r.v) for r in read_table(spark, f"{scratch}/t").collect())
+    assert rows == [(2023, 11, "a"), (2023, 12, "c")]
