@@ -4,8 +4,9 @@
     python -m encore report plays_per_song_level --data /data/music --output /data/reports/plays
 
 ``rebuild`` reads the delivered JSON trees (``song_data/*/*/*/*.json`` and
-``log_data``) and writes the five star tables; ``report`` runs one named job
-over a folder of typed source tables and writes its result as Parquet.
+``log_data``) and replaces the five star tables under the output root;
+``report`` runs one named job over a folder of typed source tables and writes
+its result as Parquet to a new output folder (an existing one is an error).
 Session settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or the cluster's defaults.
 """
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "rebuild":
         rebuild_from_json(spark, args.input, args.output, args.log_layout).show(truncate=False)
     else:
-        write_table(_job(args.name)(spark, args.data), args.output)
+        write_table(_job(args.name)(spark, args.data), args.output, mode="errorifexists")
 
 
 if __name__ == "__main__":
