@@ -44,3 +44,13 @@ def test_catalog_is_not_forced_into_a_broadcast(spark, sf001):
     df = star.fact_songplays(listen_events(spark, sf001), catalog_records(spark, sf001))
     logical = df._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in logical.lower()
+
+
+def test_hot_titles_take_the_salted_join(spark, sf001):
+    log, catalog = listen_events(spark, sf001), catalog_records(spark, sf001)
+    hot = star.hot_titles(star.filter_plays(log), rows_per_task=5)
+    assert hot
+    plan = _plan(star.match_titles(star.distinct_plays(log), catalog, ["song_id"], hot=hot))
+    joins = [line for line in plan.splitlines() if "Join" in line and "__salt" in line]
+    assert joins, "the hot titles are joined on (title, salt)"
+    assert "Union" in plan
