@@ -96,3 +96,16 @@ def test_catalog_merge(spark):
                        ("TR9", "bad_type")]
     again = merge_catalog(result.merged, tag_catalog_delivery(files)).merged
     assert sorted(again.collect()) == sorted(result.merged.collect())
+
+
+def test_escaped_and_raw_non_ascii_read_the_same(spark):
+    # Made-up catalog bodies: the same title written raw and with \u escapes, and an empty body.
+    files = spark.createDataFrame(
+        [("a/TR1.json", '{"title": "Smörgås Café", "year": 2001}'),
+         ("a/TR2.json", '{"title": "Sm\\u00f6rg\\u00e5s Caf\\u00e9", "year": 2001}'),
+         ("a/TR3.json", "")],
+        "file_path string, body string",
+    )
+    rows = {r.file_path: r for r in raw_json.parse_catalog_bodies(files).collect()}
+    assert rows["a/TR1.json"].title == rows["a/TR2.json"].title == "Smörgås Café"
+    assert all(v is None for k, v in rows["a/TR3.json"].asDict().items() if k != "file_path")
