@@ -6,10 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.benchmark_windows import find_benchmark_windows, span_total
+from encore.llm.config_packing import pack_documents
+from encore.llm.quality_divergence import score_quality
+from encore.llm.secret_randomness import FORMATS, KINDS, find_secrets
 from encore.llm.simhash_variants import simhash_components
 from encore.sources.tables import source_table
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word and repetition counts, its distances to its language's usual make-up, and the verdict."""
+    scored = score_quality(source_table(spark, data_dir, "documents"))
+    return scored.select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "char_distance", "word_distance",
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document's tokens lies in training sequences of 4096 tokens."""
+    placed = pack_documents(source_table(spark, data_dir, "documents"), with_ids=False)
+    return placed.select(
+        F.col("id").alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"),
+        F.col("crc32").alias("ids_crc32"), F.col("sequence").alias("sequence_id"), "offset",
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document it is linked to by 2 or fewer differing bits."""
     found = simhash_components(source_table(spark, data_dir, "documents"))
@@ -29,3 +50,22 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in each document: counts by format, a digest of those spans, and all spans as text."""
+    found = find_secrets(source_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans):
+        parts = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(number: int):
+        return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(FORMATS)]
+    formats = F.filter("spans", lambda s: s["kind"] < len(FORMATS))
+    return found.select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(listed(formats), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
