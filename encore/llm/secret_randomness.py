@@ -8,6 +8,9 @@ set for each range of lengths over the whole corpus, separates structured string
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ FORMATS = {
 }
 RANDOM = "random"
 KINDS = [*FORMATS, RANDOM]
+SIGNS = {"assign": (":", "="), "access": ("AKIA",)}  # what a text must hold for a format to occur
 # Unbroken strings of 20 characters and more that hold a digit.
 _STRINGS = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
 ALPHABETS = {
@@ -42,8 +46,19 @@ def _sum(values: Column, zero=0.0) -> Column:
     return F.aggregate(values, F.lit(zero), lambda a, x: a + x)
 
 
-def _located(text: Column, found: Column, pattern: str) -> Column:
-    """Structs (start, end, match) of all matches of a pattern, in code points from 0."""
+def _located(text: Column, pattern: str, signs: tuple[str, ...] = ()) -> Column:
+    """Structs (start, end, match) of all matches of a pattern, in code points from 0.
+
+    Texts that hold none of ``signs``, if any are given, are not searched.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    if signs:
+        worth = reduce(or_, [F.contains(text, F.lit(sign)) for sign in signs])
+        found = F.when(worth, found).otherwise(F.array().cast("array<string>"))
+    return _with(found, lambda matches: _placed(text, matches, pattern))
+
+
+def _placed(text: Column, found: Column, pattern: str) -> Column:
     between = F.split(text, pattern, -1)
     steps = F.zip_with(found, between, lambda m, b: F.struct(m.alias("match"), F.length(b).cast("long").alias("gap")))
     steps = F.filter(steps, lambda s: s["match"].isNotNull())
@@ -67,6 +82,15 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _both_tails(z: Column) -> Column:
+    return F.least(2 * _tail(F.abs(z)), F.lit(1.0))
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _randomness(token: Column) -> Column:
     """Combined p-value of the three tests for one string, under the hypothesis that its symbols are random."""
     alphabet = F.lit(None).cast("string")
@@ -74,29 +98,38 @@ def _randomness(token: Column) -> Column:
         alphabet = F.when(token.rlike(f"^(?:{pattern})$"), F.lit(symbols)).otherwise(alphabet)
     plain = F.translate(F.rtrim(F.translate(token, "=", " ")), "-_ ", "+/")
 
-    def test(values: Column, size: Column) -> Column:
-        n = F.size(values).cast("double")
-        counts = F.transform(F.sequence(F.lit(1), size), lambda k: F.size(F.filter(values, lambda v: v == k)).cast("double"))
+    def uniform(values: Column, n: Column, size: Column) -> Column:
+        counts = F.transform(F.sequence(F.lit(1), size.cast("int")), lambda k: F.size(F.filter(values, lambda v: v == k)).cast("double"))
         chi = size / n * _sum(F.transform(counts, lambda c: c * c)) - n
-        uniform = _tail((chi - (size - 1)) / F.sqrt(2.0 * (size - 1)))
-
-        pairs = F.arrays_zip(F.slice(values, 1, F.size(values) - 1).alias("a"), F.slice(values, 2, F.size(values) - 1).alias("b"))
-        high = _sum(F.transform(values, lambda v: F.when(2 * v > size, 1.0).otherwise(0.0)))
-        runs = 1 + _sum(F.transform(pairs, lambda p: F.when((2 * p["a"] > size) != (2 * p["b"] > size), 1.0).otherwise(0.0)))
-        usual = 2 * high * (n - high) / n + 1
-        spread = F.sqrt(F.greatest((usual - 1) * (usual - 2) / (n - 1), F.lit(1e-3)))
-        even = F.least(2 * _tail(F.abs(runs - usual) / spread), F.lit(1.0))
-
-        mean = _sum(F.transform(values, lambda v: v.cast("double"))) / n
-        squares = _sum(F.transform(values, lambda v: (v - mean) * (v - mean)))
-        products = _sum(F.transform(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean)))
-        serial = F.least(2 * _tail(F.abs(products / F.greatest(squares, F.lit(1e-9))) * F.sqrt(n)), F.lit(1.0))
+        return _tail((chi - (size - 1)) / F.sqrt(2.0 * (size - 1)))
+
+    def runs(high: Column, n: Column) -> Column:
+        """``high`` tells for each symbol whether it lies in the alphabet's upper half."""
+        changes = F.zip_with(F.slice(high, 1, F.size(high) - 1), F.slice(high, 2, F.size(high) - 1), lambda a, b: F.abs(a - b))
+        usual = _with(_sum(high), lambda k: 2 * k * (n - k) / n + 1)
+        return _with(usual, lambda u: _both_tails(
+            (1 + _sum(changes) - u) / F.sqrt(F.greatest((u - 1) * (u - 2) / (n - 1), F.lit(1e-3)))
+        ))
+
+    def serial(apart: Column, n: Column) -> Column:
+        """``apart`` holds the symbols' distances from their mean."""
+        products = F.zip_with(F.slice(apart, 1, F.size(apart) - 1), F.slice(apart, 2, F.size(apart) - 1), lambda a, b: a * b)
+        squares = _sum(F.transform(apart, lambda a: a * a))
+        return _both_tails(_sum(products) / F.greatest(squares, F.lit(1e-9)) * F.sqrt(n))
+
+    def combined(values: Column, size: Column) -> Column:
+        n = F.size(values).cast("double")
+        high = F.transform(values, lambda v: F.when(2 * v > size, 1.0).otherwise(0.0))
+        apart = _with(_sum(F.transform(values, lambda v: v.cast("double"))) / n, lambda m: F.transform(values, lambda v: v - m))
+        half = _with(high, lambda h: F.log(runs(h, n))) + _with(apart, lambda a: F.log(serial(a, n)))
+        return _with(-half - F.log(uniform(values, n, size)), lambda h: F.exp(-h) * (1 + h + h * h / 2))
 
-        half = -(F.log(uniform) + F.log(even) + F.log(serial))
-        return F.exp(-half) * (1 + half + half * half / 2)
+    def test(symbols: Column) -> Column:
+        numbers = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(symbols, c))
+        size = F.length(symbols).cast("double")
+        return _with(numbers, lambda v: F.when(F.size(v) > 2, combined(v, size)).otherwise(0.0))
 
-    values = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c))
-    return F.when(F.size(values) > 2, test(values, F.length(alphabet))).otherwise(0.0)
+    return _with(alphabet, test)
 
 
 def _limits(tested: DataFrame, rate: float) -> list[float]:
@@ -131,16 +164,14 @@ def find_secrets(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), *keep, F.coalesce(F.col(text_col), F.lit("")).alias("own_text"))
     text = F.col("own_text")
-    patterns = {kind: pattern for kind, (pattern, _, _) in FORMATS.items()} | {RANDOM: _STRINGS}
-    rows = rows.select("*", *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"found_{k}") for k, p in patterns.items()])
     spans = []
     for i, (kind, (pattern, group, least)) in enumerate(FORMATS.items()):
-        whole = _located(text, F.col(f"found_{kind}"), pattern)
+        whole = _located(text, pattern, SIGNS.get(kind, ()))
         long_enough = F.filter(whole, lambda s: F.length(F.regexp_extract(s["match"], pattern, group)) >= least)
         spans.append(_spans(long_enough, i))
     rows = rows.select(
         "id", *keep, F.array_sort(F.concat(*spans)).alias("formats"),
-        _located(text, F.col(f"found_{RANDOM}"), _STRINGS).alias("strings"),
+        _located(text, _STRINGS).alias("strings"),
     )
     apart = F.filter("strings", lambda s: ~F.exists("formats", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
     tested = stored(
