@@ -10,6 +10,9 @@ from encore.llm.config_packing import pack_documents
 from encore.llm.quality_divergence import score_quality
 from encore.llm.secret_randomness import FORMATS, KINDS, find_secrets
 from encore.llm.simhash_variants import simhash_components
+from encore.llm.toxicity_cnn import labelled_sample, score_toxicity, train_toxicity
+from encore.llm.warc_chunks import read_warc, record_summaries, write_warc
+from encore.sources.storage import fresh_dir
 from encore.sources.tables import source_table
 
 
@@ -69,3 +72,28 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(listed(formats), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in the shared folder, and describe the records read back from them."""
+    path = fresh_dir(spark, "warc")
+    write_warc(source_table(spark, data_dir, "pages"), path)
+    found = record_summaries(read_warc(spark, path))
+    return found.select(
+        F.col("id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", "refers_to",
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, per_label: int = 3000) -> DataFrame:
+    """Each document's toxicity score from a classifier trained on at most ``per_label`` rows of either label.
+
+    Rows whose id's checksum is divisible by five are held out: their labels are never read.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = source_table(spark, data_dir, "documents")
+    model = train_toxicity(*labelled_sample(docs, source_table(spark, data_dir, "labels").where(~held_out), per_label))
+    scored = score_toxicity(docs, model).withColumnRenamed("id", "doc_id")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
