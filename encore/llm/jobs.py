@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.benchmark_windows import find_benchmark_windows, span_total
+from encore.llm.column_suffixes import drop_repeats, find_repeats
 from encore.llm.config_packing import pack_documents
+from encore.llm.html_blocks import extract_main_text
 from encore.llm.quality_divergence import score_quality
 from encore.llm.secret_randomness import FORMATS, KINDS, find_secrets
 from encore.llm.simhash_variants import simhash_components
@@ -97,3 +99,18 @@ def document_toxicity(spark: SparkSession, data_dir: str, per_label: int = 3000)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without what surrounds the article."""
+    found = extract_main_text(source_table(spark, data_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes left when every passage of 100 bytes that also stands earlier in the corpus is removed."""
+    left = drop_repeats(find_repeats(source_table(spark, data_dir, "documents")))
+    return left.select(
+        F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
