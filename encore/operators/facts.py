@@ -115,31 +115,18 @@ def user_subtotals(users: DataFrame) -> DataFrame:
     ).select("level", "gender", "grouping_id", "users")
 
 
-def unmatched_plays(log: DataFrame, catalog: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct plays whose song is no catalog title, per (song, artist).
 
-    Titles with a large share of the plays (see ``hot_titles``) are not sent
-    through the anti-join: the few of them that the catalog holds are looked
-    up once, and their plays are kept or dropped by a filter, so no task gets
-    all plays of one title.
+    Plays are counted per song and artist before the anti-join, so a song with many plays, or the plays without a song,
+    are a few rows there.
     """
-    plays = distinct_plays(log)
     titles = catalog.select("title").where(F.col("title").isNotNull()).distinct()
-    hot = list(hot_titles(filter_plays(log), *([rows_per_task] if rows_per_task else [])))
-    if hot:
-        known = [r.title for r in titles.where(F.col("title").isin(hot)).collect()]
-        missing_hot = plays.where(F.col("song").isin(hot))
-        if known:
-            missing_hot = missing_hot.where(~F.col("song").isin(known))
-        rest = plays.where(F.col("song").isNull() | ~F.col("song").isin(hot))
-        rest_titles = titles.where(~F.col("title").isin(hot))
-        missing = missing_hot.unionByName(rest.join(rest_titles, rest["song"] == rest_titles["title"], "left_anti"))
-    else:
-        missing = plays.join(titles, plays["song"] == titles["title"], "left_anti")
-    return missing.groupBy("song", "artist").agg(
+    counts = distinct_plays(log).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
         F.countDistinct(_non_empty("userId")).alias("listeners"),
     )
+    return counts.join(titles, counts["song"] == titles["title"], "left_anti")
 
 
 def ambiguous_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -196,8 +183,11 @@ def title_normalized_match(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def length_duration_mismatch(log: DataFrame, catalog: DataFrame, max_diff: float = 1.0) -> DataFrame:
-    """Matched plays whose logged length and catalog duration differ by more than ``max_diff`` seconds."""
-    plays = filter_plays(log).select(*PLAY_KEY, "length").distinct()
+    """Matched plays whose logged length and catalog duration differ by more than ``max_diff`` seconds.
+
+    A play delivered with several lengths counts once, with the greatest.
+    """
+    plays = filter_plays(log).groupBy(*PLAY_KEY).agg(F.max("length").alias("length"))
     pairs = match_titles(plays, catalog, ["track_id", "song_id", "duration"], hot=hot_titles(filter_plays(log)))
     diff = F.col("length") - F.col("duration")
     return pairs.where(

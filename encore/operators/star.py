@@ -14,6 +14,9 @@ filters reach the Parquet scan and aggregations run partial-then-final.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,29 +82,16 @@ def distinct_plays(log: DataFrame) -> DataFrame:
     return filter_plays(log).select(*PLAY_KEY).distinct()
 
 
-# A title is split over several join tasks once its plays exceed this many rows per task.
-ROWS_PER_JOIN_TASK = 2_000_000
-
-# Only titles holding at least this share of all plays are considered for splitting,
-# which bounds the list of split titles to 1 / HOT_TITLE_SHARE entries.
-HOT_TITLE_SHARE = 0.001
-
-
-def hot_titles(plays: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK, share: float = HOT_TITLE_SHARE) -> dict[str, int]:
-    """Titles with so many plays that one join task per title would be a straggler.
+def hot_titles(plays: DataFrame, parts: int | None = None) -> dict[str, int]:
+    """Titles with more plays than an even share of a join task, and into how many parts to split each.
 
-    Returns ``{title: ways}``: into how many parts each such title's plays are
-    split - titles with more than ``rows_per_task`` plays and at least
-    ``share`` of all plays.  One job reads only the ``song`` column, counts per
-    title with partial aggregation, and returns the total with the titles over
-    ``rows_per_task`` (at most total / rows_per_task of them); the map kept
-    holds at most ``1 / share`` titles, so it is small whatever the data size.
+    ``parts`` is the number of join tasks, by default the session's shuffle partitions.  A title is hot when it has more
+    than one ``parts``-th of all plays, so fewer than ``parts`` titles reach the driver, whatever the size of the log.
     """
+    parts = parts or int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = plays.where(F.col("song").isNotNull()).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
-    big = F.when(F.col("n") > F.lit(rows_per_task), F.struct("song", "n"))
-    row = counts.agg(F.sum("n").alias("total"), F.collect_list(big).alias("big")).first()
-    total = row.total or 0
-    return {r.song: -(-int(r.n) // rows_per_task) for r in row.big if r.n >= share * total}
+    share = F.col("n") * F.lit(parts) / counts.agg(F.sum("n")).scalar()
+    return {r.song: r.ways for r in counts.select("song", F.ceil(share).cast("int").alias("ways")).where("ways > 1").collect()}
 
 
 def match_titles(
@@ -120,35 +110,25 @@ def match_titles(
     its measured size is under the broadcast threshold, and otherwise shuffles
     both sides.
 
-    Titles listed in ``hot`` (see ``hot_titles``) are joined apart: each of
-    their plays gets one of ``ways`` salt values from a hash of the play, and
-    their catalog records are copied once per salt value, so a title with a
-    large share of the plays is spread over ``ways`` tasks instead of one.
+    The join is on title and part.  Plays of titles listed in ``hot`` (see
+    ``hot_titles``) are dealt over that many parts by a hash of the play, and
+    the titles' catalog records are copied to each; all others have one part.
+    Both tables are read once.
     """
     cols = ["title"] + (["artist_name"] if on_artist else []) + [c for c in catalog_cols if c not in ("title", "artist_name")]
     cat = catalog.select(*cols).where(F.col("title").isNotNull())
 
-    def join(p: DataFrame, c: DataFrame, extra: list[str]) -> DataFrame:
-        cond = p["song"] == c["title"]
-        if on_artist:
-            cond = cond & (p["artist"] == c["artist_name"])
-        for e in extra:
-            cond = cond & (p[e] == c[e])
-        return p.join(c, cond, "inner").drop(*[c[e] for e in extra])
-
-    if not hot:
-        return join(plays, cat, [])
-    titles = list(hot)
-    ways = F.create_map(*[x for t, w in hot.items() for x in (F.lit(t), F.lit(w))])
-    hot_plays = plays.where(F.col("song").isin(titles)).withColumn(
-        "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in plays.columns]), ways[F.col("song")]).cast("int")
-    )
-    hot_cat = cat.where(F.col("title").isin(titles)).withColumn(
-        "__salt", F.explode(F.sequence(F.lit(0), ways[F.col("title")] - 1))
-    )
-    cold_plays = plays.where(~F.col("song").isin(titles))
-    cold_cat = cat.where(~F.col("title").isin(titles))
-    return join(hot_plays, hot_cat, ["__salt"]).drop("__salt").unionByName(join(cold_plays, cold_cat, []))
+    same = [F.col("song") == F.col("title")]
+    if on_artist:
+        same.append(F.col("artist") == F.col("artist_name"))
+    if hot:
+        play_ways, title_ways = (
+            F.coalesce(F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])[F.col(c)], F.lit(1)) for c in ("song", "title")
+        )
+        plays = plays.withColumn("__part", F.pmod(F.xxhash64(*plays.columns), play_ways).cast("int"))
+        cat = cat.withColumn("__copy", F.explode(F.sequence(F.lit(0), title_ways - 1)))
+        same.append(F.col("__part") == F.col("__copy"))
+    return plays.join(cat, reduce(and_, same)).drop("__part", "__copy")
 
 
 def songplay_columns(extra: list[str] | None = None) -> list[Column]:
@@ -177,12 +157,12 @@ def with_row_ids(df: DataFrame, name: str = "songplay_id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
 
 
-def fact_songplays(log: DataFrame, catalog: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+def fact_songplays(log: DataFrame, catalog: DataFrame, parts: int | None = None) -> DataFrame:
     """The songplays fact: distinct plays paired with every catalog record of their exact title.
 
     Titles whose plays would overload one join task are found first, from the
     raw plays' title counts, and split (see ``match_titles``).
     """
-    hot = hot_titles(filter_plays(log), rows_per_task)
+    hot = hot_titles(filter_plays(log), parts)
     pairs = match_titles(distinct_plays(log), catalog, ["song_id", "artist_id"], hot=hot)
     return with_row_ids(pairs.select(*songplay_columns()))

@@ -81,8 +81,8 @@ SONGPLAY_STABLE_ID_SQL = _FACT_WITH_TRACK.format(
 
 LENGTH_DURATION_MISMATCH_SQL = """
 SELECT p.ts, p.userId, p.song, c.track_id, c.song_id, p.length, c.duration, p.length - c.duration AS diff
-FROM (SELECT DISTINCT ts, userId, level, song, artist, sessionId, location, userAgent, length
-      FROM listen_events WHERE page = 'NextSong') p
+FROM (SELECT ts, userId, level, song, artist, sessionId, location, userAgent, max(length) AS length
+      FROM listen_events WHERE page = 'NextSong' GROUP BY ALL) p
 JOIN catalog_records c ON p.song = c.title
 WHERE p.length IS NOT NULL AND c.duration IS NOT NULL AND abs(p.length - c.duration) > 1.0
 """

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +104,9 @@ def audit_star(spark: SparkSession, root: str, tables: Iterable[str] = ALL_TABLE
         try:
             found = spark.read.parquet(path).schema
             ok = _schema_matches(found, stored_schema(t))
-        except Exception:  # an empty partitioned table leaves no file to take a schema from
+        except AnalysisException as error:  # an empty partitioned table leaves no file to take a schema from
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             ok = read_star_table(spark, root, t).isEmpty()
         parts.append(
             read_star_table(spark, root, t).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -182,29 +185,26 @@ def _overwrite_partitions(
 def reference_check(songs: DataFrame, artists: DataFrame, users: DataFrame, time: DataFrame, facts: DataFrame) -> DataFrame:
     """Broken references and repeated keys across the five star tables, one row per check."""
 
-    def missing(rows: DataFrame, col: str, dim: DataFrame, dim_col: str, extra=None) -> DataFrame:
+    def missing(rows: DataFrame, col: str, dim: DataFrame, dim_col: str, no_value: str | None = None) -> DataFrame:
+        """Rows whose ``col`` is null, ``no_value`` or not in the dimension, from counts per value."""
         keys = dim.select(F.col(dim_col).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-        present = rows.select(col).where(F.col(col).isNotNull())
-        if extra is not None:
-            present = present.where(~extra)
-        broken = present.join(keys, present[col] == keys["__k"], "left_anti")
-        nulls = rows.where(F.col(col).isNull() | (extra if extra is not None else F.lit(False)))
-        return broken.select(F.lit(1).alias("x")).unionByName(nulls.select(F.lit(1).alias("x")))
+        counts = rows.groupBy(F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("n"))
+        if no_value is not None:
+            counts = counts.withColumn("__v", F.nullif(F.col("__v"), F.lit(no_value)))
+        broken = counts.join(keys, F.col("__v") == F.col("__k"), "left_anti")
+        return broken.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
 
     def repeated(rows: DataFrame, col: str) -> DataFrame:
         return rows.where(F.col(col).isNotNull()).agg(
             (F.count(F.lit(1)) - F.countDistinct(col)).alias("violations")
         )
 
-    def count_of(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations"))
-
     checks = [
-        ("songplays.song_id", count_of(missing(facts, "song_id", songs, "song_id"))),
-        ("songplays.artist_id", count_of(missing(facts, "artist_id", artists, "artist_id"))),
-        ("songplays.user_id", count_of(missing(facts, "user_id", users, "user_id"))),
-        ("songplays.start_time", count_of(missing(facts, "start_time", time, "start_time"))),
-        ("songs.artist_id", count_of(missing(songs, "artist_id", artists, "artist_id", F.col("artist_id") == ""))),
+        ("songplays.song_id", missing(facts, "song_id", songs, "song_id")),
+        ("songplays.artist_id", missing(facts, "artist_id", artists, "artist_id")),
+        ("songplays.user_id", missing(facts, "user_id", users, "user_id")),
+        ("songplays.start_time", missing(facts, "start_time", time, "start_time")),
+        ("songs.artist_id", missing(songs, "artist_id", artists, "artist_id", "")),
         ("songs.song_id repeated", repeated(songs, "song_id")),
         ("artists.artist_id repeated", repeated(artists, "artist_id")),
         ("users.user_id repeated", repeated(users, "user_id")),

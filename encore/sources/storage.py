@@ -128,3 +128,25 @@ def write_star_table(df: DataFrame, root: str, table: str, **kwargs) -> str:
 def partition_row_counts(spark: SparkSession, path: str, schema: T.StructType, parts: list[str]) -> DataFrame:
     """Rows stored per partition folder of a table, from the folder values read back."""
     return read_table(spark, path, schema).groupBy(*parts).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def publish(df: DataFrame, root: str) -> DataFrame:
+    """Replace the published version of the table at ``root`` by ``df`` in one step; returns it as stored.
+
+    The rows are written to a folder of their own first.  Readers go by the list of published versions, which gets its new
+    entry, one small file, only when all rows are in place, so a write that fails leaves the old version readable.
+    """
+    spark = df.sparkSession
+    entries, version = join_path(root, "published"), uuid.uuid4().hex
+    entry = spark.createDataFrame([], "number long, version string")
+    entry.write.mode("append").parquet(entries)
+    number = spark.read.schema(entry.schema).parquet(entries).agg(F.max("number")).first()[0] or 0
+    write_table(df, join_path(root, version))
+    spark.createDataFrame([(number + 1, version)], entry.schema).coalesce(1).write.mode("append").parquet(entries)
+    return read_published(spark, root)
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The version of a table that ``publish`` put in place last."""
+    entries = spark.read.schema("number long, version string").parquet(join_path(root, "published"))
+    return spark.read.parquet(join_path(root, entries.orderBy(F.desc("number")).first().version))

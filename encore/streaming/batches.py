@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +49,16 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, partition
     return spark.read.schema(full).parquet(root)
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """The rows whose ``keys`` no other batch has stored; nulls equal each other.
+
+    The batch's own earlier output is ignored, so a batch that runs again keeps its rows.
+    """
+    others = stored.where(~F.col(BATCH).eqNullSafe(F.lit(int(batch_id)))).select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return rows.join(others, same, "left_anti")
+
+
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row written by the latest batch (an upsert log read as a keyed table)."""
     values = [c for c in rows.columns if c not in keys and c != BATCH]

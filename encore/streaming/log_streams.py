@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.time import epoch_millis_to_timestamp
+from encore.functions.time import epoch_millis_to_timestamp, utc_calendar
 from encore.operators.activity import has_listener, latest_order_struct
-from encore.operators.star import is_play, match_titles, songplay_columns, time_columns
+from encore.operators.star import hot_titles, is_play, match_titles, songplay_columns, time_columns
 from encore.schemas import LISTEN_EVENTS, PLAY_KEY, SONGPLAYS, TIME
 from encore.sources.raw_json import parse_log_lines, with_quarantine_reason
 from encore.sources.storage import join_path
-from encore.streaming.batches import ensure_table, latest_per_key, read_batches, write_batch
+from encore.streaming.batches import ensure_table, latest_per_key, not_stored, read_batches, write_batch
 
 RAW_LINES = T.StructType(
     [
@@ -109,7 +109,6 @@ def latest_levels(stream: DataFrame) -> DataFrame:
         F.col("b.gender").alias("gender"),
         F.col("b.level").alias("level"),
         epoch_millis_to_timestamp("b.ts").alias("as_of"),
-        F.col("b").alias("__order"),
     )
 
 
@@ -117,45 +116,52 @@ def run_latest_levels(stream: DataFrame, table_root: str, checkpoint: str) -> Da
     """Keep a keyed users table (one row per listener) current as the log streams in.
 
     The state store keeps each listener's greatest play by (ts, sessionId,
-    itemInSession, ...), so a late row never replaces a newer one; each batch
-    upserts the listeners it changed into a new snapshot of the table
-    (``batch=<id>``), built from the previous snapshot and written once.
+    itemInSession, ...), so a late row never replaces a newer one.  A batch
+    writes only the listeners it changed; the table is the latest row of each.
     """
     spark = stream.sparkSession
     ensure_table(spark, table_root, LATEST_LEVEL)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Micro-batches run one after another with consecutive ids, and every one of them
-        # writes a snapshot, so the previous snapshot is batch_id - 1 (read by partition).
-        rows = batch.drop("__order")
-        prev = read_batches(spark, table_root, LATEST_LEVEL).where(F.col("batch") == batch_id - 1).drop("batch")
-        merged = prev.join(rows.select("user_id"), "user_id", "left_anti").unionByName(rows)
-        write_batch(merged, table_root, batch_id)
+        write_batch(batch, table_root, batch_id)
 
-    query = _run(latest_levels(stream).writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    progress = query.lastProgress
-    return current_snapshot(spark, table_root, progress["batchId"] if progress else None)
+    _run(latest_levels(stream).writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return latest_per_key(read_batches(spark, table_root, LATEST_LEVEL), ["user_id"])
 
 
-def current_snapshot(spark: SparkSession, table_root: str, batch_id: int | None = None) -> DataFrame:
-    """A snapshot of a keyed table maintained by ``run_latest_levels``: the given batch's, or the latest."""
-    rows = read_batches(spark, table_root, LATEST_LEVEL)
-    if batch_id is None:
-        batch_id = rows.agg(F.max("batch")).first()[0]
-    return rows.where(F.col("batch") == F.lit(batch_id)).drop("batch")
+PLAYS = T.StructType([LISTEN_EVENTS[name] for name in PLAY_KEY] + [TIME["year"], TIME["month"]])
 
 
-# Per-batch ids: the batch id above bit 44, Spark's per-partition id (partition << 33 | row) below.
-_ID_SHIFT = 44
-_MAX_ID_PARTITIONS = 1 << (_ID_SHIFT - 33)
+def _ensure_star(spark: SparkSession, root: str) -> None:
+    for name, schema in (("time", TIME), ("songplays", SONGPLAYS), ("plays", PLAYS)):
+        ensure_table(spark, join_path(root, name), schema, ["year", "month"])
 
 
-def batch_facts(plays: DataFrame, catalog: DataFrame, batch_id: int) -> DataFrame:
-    """Facts of one batch's distinct plays, with ids unique across batches."""
-    pairs = match_titles(plays, catalog, ["song_id", "artist_id"]).select(*songplay_columns())
-    pairs = pairs.coalesce(_MAX_ID_PARTITIONS)
-    ids = F.shiftleft(F.lit(int(batch_id)).cast("long"), _ID_SHIFT) + F.monotonically_increasing_id()
-    return pairs.select(ids.alias("songplay_id"), *pairs.columns)
+def add_plays(plays: DataFrame, catalog: DataFrame, root: str, batch_id: int) -> None:
+    """Add one batch of play rows to the ``time`` and ``songplays`` tables under ``root``.
+
+    ``time`` gets a row per play row.  ``songplays`` gets the plays that no other
+    batch has brought, however late they are; the ``plays`` table remembers them
+    by year and month, and only the months of this batch are read.  New fact ids
+    start above the largest id that other batches have stored.
+    """
+    spark, parts = plays.sparkSession, ["year", "month"]
+    roots = {name: join_path(root, name) for name in ("time", "songplays", "plays")}
+    write_batch(plays.select(*time_columns("ts")), roots["time"], batch_id, parts)
+
+    calendar = utc_calendar("ts")
+    distinct = plays.select(*PLAY_KEY).distinct().select("*", calendar["year"].alias("year"), calendar["month"].alias("month"))
+    known = read_batches(spark, roots["plays"], PLAYS, parts)
+    write_batch(not_stored(distinct, known, [*parts, *PLAY_KEY], batch_id), roots["plays"], batch_id, parts)
+
+    new = read_batches(spark, roots["plays"], PLAYS, parts).where(F.col("batch") == int(batch_id)).select(*PLAY_KEY)
+    pairs = match_titles(new, catalog, ["song_id", "artist_id"], hot=hot_titles(new)).select(*songplay_columns())
+    stored = read_batches(spark, roots["songplays"], SONGPLAYS, parts).where(F.col("batch") != int(batch_id))
+    largest = stored.agg(F.max("songplay_id")).first()[0]
+    first = F.lit(0 if largest is None else largest + 1).cast("long")
+    write_batch(
+        pairs.select((first + F.monotonically_increasing_id()).alias("songplay_id"), *pairs.columns), roots["songplays"], batch_id, parts
+    )
 
 
 PARSED_LINES = T.StructType(RAW_LINES.fields[:2] + list(LISTEN_EVENTS.fields[:-1]))
@@ -165,7 +171,8 @@ QUARANTINE = T.StructType(RAW_LINES.fields[:2] + [T.StructField("reason", T.Stri
 def run_line_ingest(stream: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Parse raw log lines as they arrive; each (log_file, line_no) once, across restarts.
 
-    Per batch, repeated (log_file, line_no) pairs collapse, blank lines drop,
+    Per batch, (log_file, line_no) pairs that repeat or that another batch has
+    stored are left out, blank lines drop,
     lines failing validation are also written to ``quarantine`` with their
     reason, and every non-blank line is written parsed to ``records`` (an
     unreadable line as a row of nulls).  Returns all records.
@@ -176,7 +183,8 @@ def run_line_ingest(stream: DataFrame, out_root: str, checkpoint: str) -> DataFr
     ensure_table(spark, quarantine, QUARANTINE)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["log_file", "line_no"])
+        key = ["log_file", "line_no"]
+        lines = not_stored(batch.dropDuplicates(key), read_batches(spark, records, PARSED_LINES), key, batch_id)
         tagged = with_quarantine_reason(lines).persist()
         try:
             bad = tagged.where(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
@@ -189,46 +197,23 @@ def run_line_ingest(stream: DataFrame, out_root: str, checkpoint: str) -> DataFr
     return read_batches(spark, records, PARSED_LINES).drop("batch")
 
 
-def run_log_to_star(
-    stream: DataFrame, catalog: DataFrame, out_root: str, checkpoint_root: str, late: str = "3 days"
-) -> DataFrame:
-    """Build time and songplays continuously from the log stream; returns the final songplays.
-
-    time gets one row per play row.  For songplays, plays are deduplicated
-    across batches on the eight play fields by the state store, which forgets a
-    play once the watermark (``late`` behind the newest time) has passed it;
-    plays without a time are deduplicated without expiry.  Each batch's
-    distinct new plays are matched to the static catalog and written with ids
-    that are unique across batches: the batch id in the high bits, Spark's
-    per-partition id below.
-    """
+def run_log_to_star(stream: DataFrame, catalog: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Build time and songplays continuously from the log stream; returns the final songplays (see ``add_plays``)."""
     spark = stream.sparkSession
-    time_root, facts_root = join_path(out_root, "time"), join_path(out_root, "songplays")
-    ensure_table(spark, time_root, TIME, ["year", "month"])
-    ensure_table(spark, facts_root, SONGPLAYS, ["year", "month"])
-    plays = stream.where(is_play())
-
-    def time_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*time_columns("ts")), time_root, batch_id, ["year", "month"])
+    _ensure_star(spark, out_root)
 
-    _run(plays.writeStream.foreachBatch(time_sink), join_path(checkpoint_root, "time"))
-
-    keyed = plays.select(*PLAY_KEY).withColumn("__event_time", epoch_millis_to_timestamp("ts"))
-    timed = (
-        keyed.where(F.col("ts").isNotNull())
-        .withWatermark("__event_time", late)
-        .dropDuplicatesWithinWatermark(PLAY_KEY)
-    )
-    untimed = keyed.where(F.col("ts").isNull()).dropDuplicates(PLAY_KEY)
-    distinct_new = timed.unionByName(untimed).drop("__event_time")
-
-    def facts_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_facts(batch, catalog, batch_id), facts_root, batch_id, ["year", "month"])
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        plays = batch.persist()
+        try:
+            add_plays(plays, catalog, out_root, batch_id)
+        finally:
+            plays.unpersist()
 
-    _run(distinct_new.writeStream.outputMode("append").foreachBatch(facts_sink), join_path(checkpoint_root, "songplays"))
-    return read_batches(spark, facts_root, SONGPLAYS, ["year", "month"]).drop("batch")
+    _run(stream.where(is_play()).writeStream.foreachBatch(sink), checkpoint)
+    return read_batches(spark, join_path(out_root, "songplays"), SONGPLAYS, ["year", "month"]).drop("batch")
 
 
+LINE_KEYS = T.StructType(RAW_LINES.fields[:2])
 FILE_STATS = T.StructType(
     [
         T.StructField("log_file", T.StringType()),
@@ -241,26 +226,25 @@ FILE_STATS = T.StructType(
 
 
 def run_incremental_ingest(stream: DataFrame, catalog: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Add newly delivered daily log files to time and songplays, each file once.
+    """Add newly delivered daily log files to time and songplays, each line once.
 
     The file source's checkpoint records which files are done, so a restart
-    resumes with the next file; each batch writes its time rows, facts and
-    per-file counts into partitions it owns (``year/month/batch``), so a batch
-    repeated after a stop replaces its own output and touches no earlier
-    partition.  Returns one row per ingested file: lines, bad (blank or
+    resumes with the next file; the ``lines`` table remembers each (log_file,
+    line_no), so a file listed again adds only lines it did not have.  Each batch
+    writes into partitions it owns, so a batch repeated after a stop replaces its
+    own output and touches no earlier partition.  Returns one row per ingested file: lines, bad (blank or
     unreadable) lines, distinct plays and the facts they added.
     """
     spark = stream.sparkSession
-    time_root = join_path(out_root, "time")
-    facts_root = join_path(out_root, "songplays")
-    stats_root = join_path(out_root, "files")
-    ensure_table(spark, time_root, TIME, ["year", "month"])
-    ensure_table(spark, facts_root, SONGPLAYS, ["year", "month"])
+    stats_root, lines_root = join_path(out_root, "files"), join_path(out_root, "lines")
+    _ensure_star(spark, out_root)
     ensure_table(spark, stats_root, FILE_STATS)
+    ensure_table(spark, lines_root, LINE_KEYS)
     fields = [f.name for f in LISTEN_EVENTS.fields[:-1]]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["log_file", "line_no"])
+        key = ["log_file", "line_no"]
+        lines = not_stored(batch.dropDuplicates(key), read_batches(spark, lines_root, LINE_KEYS), key, batch_id).persist()
         parsed = parse_log_lines(lines).persist()
         try:
             blank = lines.where(F.col("line").isNull() | F.col("line").rlike(r"^\s*$")).groupBy("log_file").agg(
@@ -290,14 +274,16 @@ def run_incremental_ingest(stream: DataFrame, catalog: DataFrame, out_root: str,
                     F.coalesce("facts", F.lit(0)).cast("long").alias("facts"),
                 )
             )
-            write_batch(plays.select(*time_columns("ts")), time_root, batch_id, ["year", "month"])
-            write_batch(batch_facts(plays.select(*PLAY_KEY).distinct(), catalog, batch_id), facts_root, batch_id, ["year", "month"])
+            add_plays(plays, catalog, out_root, batch_id)
             write_batch(stats, stats_root, batch_id)
+            write_batch(lines.select(*key), lines_root, batch_id)
         finally:
             parsed.unpersist()
+            lines.unpersist()
 
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
-    return read_batches(spark, stats_root, FILE_STATS).drop("batch")
+    counts = [f.name for f in FILE_STATS.fields[1:]]
+    return read_batches(spark, stats_root, FILE_STATS).groupBy("log_file").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def all_null_fields(names: list[str]):

@@ -168,14 +168,14 @@ def test_hot_titles_are_split_without_changing_the_pairs(spark):
     rows = [{"song": "Intro", "ts": i, "userId": str(i % 7)} for i in range(300)]
     rows += [{"song": "Other", "ts": i} for i in range(20)] + [{"song": None, "ts": 1}, {"song": "Missing", "ts": 2}]
     log = log_rows(spark, *rows)
-    hot = star.hot_titles(star.filter_plays(log), rows_per_task=50, share=0.01)
+    hot = star.hot_titles(star.filter_plays(log), parts=6)
     assert hot == {"Intro": 6}
     plays = star.distinct_plays(log)
     split = star.match_titles(plays, catalog, ["song_id"], hot=hot).select("ts", "userId", "song_id")
     plain = star.match_titles(plays, catalog, ["song_id"]).select("ts", "userId", "song_id")
     assert split.count() == 620
     assert sorted(split.collect()) == sorted(plain.collect())
-    facts = star.fact_songplays(log, catalog, rows_per_task=50)
+    facts = star.fact_songplays(log, catalog, parts=6)
     assert facts.count() == 620 and facts.select("songplay_id").distinct().count() == 620
 
 

@@ -48,9 +48,9 @@ def test_catalog_is_not_forced_into_a_broadcast(spark, sf001):
 
 def test_hot_titles_take_the_salted_join(spark, sf001):
     log, catalog = listen_events(spark, sf001), catalog_records(spark, sf001)
-    hot = star.hot_titles(star.filter_plays(log), rows_per_task=5)
+    hot = star.hot_titles(star.filter_plays(log), parts=400)
     assert hot
     plan = _plan(star.match_titles(star.distinct_plays(log), catalog, ["song_id"], hot=hot))
-    joins = [line for line in plan.splitlines() if "Join" in line and "__salt" in line]
-    assert joins, "the hot titles are joined on (title, salt)"
-    assert "Union" in plan
+    joins = [line for line in plan.splitlines() if "Join" in line and "__part" in line]
+    assert joins, "the hot titles are joined on (title, part)"
+    assert "Union" not in plan and plan.count("listen_events.parquet") == 1

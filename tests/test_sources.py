@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import json
 import os
 
@@ -109,3 +111,25 @@ def test_escaped_and_raw_non_ascii_read_the_same(spark):
     rows = {r.file_path: r for r in raw_json.parse_catalog_bodies(files).collect()}
     assert rows["a/TR1.json"].title == rows["a/TR2.json"].title == "Smörgås Café"
     assert all(v is None for k, v in rows["a/TR3.json"].asDict().items() if k != "file_path")
+
+
+def test_a_failed_publication_leaves_the_old_version(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from encore.sources.storage import publish, read_published
+
+    root = f"{scratch}/catalog"
+    assert publish(spark.range(3), root).count() == 3
+    with pytest.raises(Exception, match="broken"):
+        publish(spark.range(5).select(F.when(F.col("id") > 2, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id")), root)
+    assert read_published(spark, root).count() == 3
+    assert publish(spark.range(4), root).count() == 4
+
+
+def test_every_delivered_line_is_a_record_or_quarantined(spark, odd):
+    from encore.plans import delivery_jobs as D
+    from encore.sources.tables import log_json
+
+    assert D.log_delivery_records(spark, odd).count() + D.quarantine_log_lines(spark, odd).count() == log_json(spark, odd).count()
+    aside = D.catalog_delivery_quarantine(spark, odd)
+    assert aside.count() == aside.select("file_path", "body").distinct().count() > 0

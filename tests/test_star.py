@@ -41,20 +41,19 @@ def test_fact_with_split_titles_matches_sql(spark, request, folder):
 
     data_dir = request.getfixturevalue(folder)
     log, catalog = listen_events(spark, data_dir), catalog_records(spark, data_dir)
-    assert star.hot_titles(star.filter_plays(log), rows_per_task=20)
-    facts = star.fact_songplays(log, catalog, rows_per_task=20)
+    assert star.hot_titles(star.filter_plays(log), parts=100)
+    facts = star.fact_songplays(log, catalog, parts=100)
     assert_same(facts, star_jobs.FACT_SONGPLAYS_SQL, data_dir, ignore=("songplay_id",))
     assert facts.select("songplay_id").distinct().count() == facts.count()
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_unmatched_plays_with_split_titles_matches_sql(spark, request, folder):
-    from encore.operators import facts, star
+def test_unmatched_plays_match_sql(spark, request, folder):
+    from encore.operators import facts
     from encore.plans import fact_jobs
     from encore.sources.tables import catalog_records, listen_events
 
     data_dir = request.getfixturevalue(folder)
     log, catalog = listen_events(spark, data_dir), catalog_records(spark, data_dir)
-    assert star.hot_titles(star.filter_plays(log), rows_per_task=5)
-    got = facts.unmatched_plays(log, catalog, rows_per_task=5)
+    got = facts.unmatched_plays(log, catalog)
     assert_same(got, fact_jobs.UNMATCHED_PLAYS_SQL, data_dir)

@@ -101,3 +101,52 @@ def test_one_hour_watermark_drops_only_late_rows(spark, scratch):
     assert set(final) <= set(exact)
     assert all(final[h] <= exact[h] for h in final)
     assert sum(exact.values()) == 7 and sum(final.values()) == 6
+
+
+def _stream_lines(spark, landing: str, order: int, lines: list[tuple]) -> None:
+    """Deliver raw lines (log_file, line_no, line) as one more Parquet file."""
+    folder = os.path.join(landing, f"{order:03d}")
+    spark.createDataFrame(lines, LS.RAW_LINES).coalesce(1).write.parquet(folder)
+
+
+def _line(**fields) -> str:
+    return json.dumps({"page": "NextSong", "song": "Song A", "ts": BASE, "userId": "1"} | fields)
+
+
+def test_late_and_repeated_plays_are_kept_once(spark, scratch):
+    landing, out, cp = (os.path.join(scratch, n) for n in ("landing", "out", "cp"))
+    catalog = catalog_rows(spark, {"title": "Song A"})
+    days = [[{"ts": BASE + 9 * DAY}], [{"ts": BASE + 3 * DAY}, {"ts": BASE + 9 * DAY}], [{"ts": BASE + 40 * DAY}, {"ts": None}]]
+    for i, rows in enumerate(days):  # the second day brings a play six days late and one again
+        _deliver(spark, landing, i, rows, i)
+        facts = LS.run_log_to_star(LS.read_log_stream(spark, landing), catalog, out, cp)
+    again = LS.run_log_to_star(LS.read_log_stream(spark, landing), catalog, out, cp)
+    assert facts.count() == again.count() == 4
+    LS.add_plays(log_rows(spark, *days[1]), catalog, out, 1)  # the second batch runs again
+    LS.add_plays(log_rows(spark, {"ts": BASE + 50 * DAY}), catalog, out, 2**21)
+    ids = [r.songplay_id for r in spark.read.parquet(os.path.join(out, "songplays")).collect()]
+    assert len(ids) == len(set(ids)) == 5 and min(ids) >= 0
+
+
+def test_latest_levels_survive_restarts_without_new_files(spark, scratch):
+    landing, out, cp = (os.path.join(scratch, n) for n in ("landing", "out", "cp"))
+    _deliver(spark, landing, 0, [{"userId": "1"}, {"userId": "2"}], 0)
+    _deliver(spark, landing, 1, [{"userId": "2", "ts": BASE + DAY, "level": "paid"}], 1)
+    results = [sortable(LS.run_latest_levels(LS.read_log_stream(spark, landing), out, cp).collect()) for _ in range(3)]
+    assert len(results[0]) == 2 and results[0] == results[1] == results[2]
+    assert spark.read.parquet(out).where("batch = 1").count() == 1  # only the changed listener is written
+
+
+def test_a_file_listed_again_adds_only_new_lines(spark, scratch):
+    catalog = catalog_rows(spark, {"title": "Song A"})
+    landing, records, star_root = (os.path.join(scratch, n) for n in ("landing", "records", "star"))
+    first = [("a", 1, _line()), ("a", 2, _line(ts=BASE + 1)), ("a", 3, "{broken")]
+    deliveries = [first, first + [("a", 4, _line(ts=BASE + 2))], [("b", 1, _line())]]  # file b repeats a play of file a
+    for i, lines in enumerate(deliveries):
+        _stream_lines(spark, landing, i, lines)
+        parsed = LS.run_line_ingest(LS.read_line_stream(spark, landing + "/*"), records, os.path.join(scratch, "cp1"))
+        files = LS.run_incremental_ingest(LS.read_line_stream(spark, landing + "/*"), catalog, star_root, os.path.join(scratch, "cp2"))
+    assert parsed.count() == 5
+    assert sorted(tuple(r) for r in files.collect()) == [("a", 4, 1, 3, 3), ("b", 1, 0, 1, 1)]
+    assert spark.read.parquet(os.path.join(star_root, "songplays")).count() == 3
+    assert spark.read.parquet(os.path.join(star_root, "time")).count() == 4
