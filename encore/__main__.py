@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     rebuild = sub.add_parser("rebuild", help="JSON deliveries to the five star tables")
     rebuild.add_argument("--input", required=True)
     rebuild.add_argument("--output", required=True)
-    rebuild.add_argument("--log-layout", choices=["flat", "nested"], default="flat")
+    rebuild.add_argument("--log-layout", choices=["flat", "nested", "any"], default="flat")
     report = sub.add_parser("report", help="run one named job and store its result")
     report.add_argument("name")
     report.add_argument("--data", required=True)

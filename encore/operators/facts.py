@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.keys import content_id
 from encore.functions.text import normal_form
+from encore.functions.time import utc_calendar
 from encore.operators.star import (
     distinct_plays,
     filter_plays,
@@ -206,3 +207,22 @@ def approx_top_songs(facts: DataFrame, share: float = 0.005) -> DataFrame:
     counts = facts.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     total = counts.agg(F.sum("plays")).scalar()
     return counts.where(F.col("plays") >= F.lit(share) * total)
+
+
+def songplays_enriched(facts: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
+    """Every fact with attributes of its song, artist, listener and time; ``artists`` and ``users`` have one row per id.
+
+    Of several songs with one id the first by title, year and duration counts, nulls last.  Facts without a dimension row
+    are kept.
+    """
+    order = [c for name in ("title", "year", "duration") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    song = songs.groupBy("song_id").agg(F.min(F.struct(*order)).alias("song"))
+    artist = artists.select("artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
+    user = users.select("user_id", "first_name", "last_name", "gender")
+    calendar = utc_calendar(F.unix_millis("start_time"))
+    wide = facts.join(song, "song_id", "left").join(artist, "artist_id", "left").join(user, "user_id", "left")
+    return wide.select(
+        "songplay_id", "start_time", *[calendar[c].alias(c) for c in ("hour", "week", "weekday")],
+        "user_id", "first_name", "last_name", "gender", "level", "song_id", "song.title", F.col("song.year").alias("release_year"),
+        "song.duration", "artist_id", "artist_name", "artist_location", "session_id", "location",
+    )

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import facts, star
-from encore.plans.star_jobs import _DISTINCT_PLAYS, _START, DIM_USERS_SQL, FACT_SONGPLAYS_SQL
+from encore.operators import activity, facts, star
+from encore.operators.catalog import artist_canonical
+from encore.plans.activity_jobs import USER_LATEST_LEVEL_SQL
+from encore.plans.catalog_jobs import ARTIST_CANONICAL_SQL
+from encore.plans.star_jobs import _DISTINCT_PLAYS, _START, DIM_SONGS_SQL, DIM_USERS_SQL, FACT_SONGPLAYS_SQL
 from encore.sources.tables import catalog_records, listen_events
 
 _FACT = f"({FACT_SONGPLAYS_SQL})"
@@ -92,6 +95,17 @@ WITH c AS (SELECT song_id, count(*) AS plays FROM {_FACT} WHERE song_id IS NOT N
 SELECT song_id, plays FROM c WHERE plays >= 0.005 * (SELECT sum(plays) FROM c)
 """
 
+SONGPLAYS_ENRICHED_SQL = f"""
+WITH s AS (SELECT * FROM ({DIM_SONGS_SQL}) QUALIFY row_number() OVER (
+             PARTITION BY song_id ORDER BY title NULLS LAST, year NULLS LAST, duration NULLS LAST) = 1)
+SELECT songplay_id, start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(week(start_time) AS INTEGER) AS week,
+       CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday, f.user_id, u.first_name, u.last_name, u.gender, f.level, f.song_id,
+       s.title, s.year AS release_year, s.duration, f.artist_id, a.name AS artist_name, a.location AS artist_location,
+       session_id, f.location
+FROM {_FACT} f LEFT JOIN s ON f.song_id = s.song_id LEFT JOIN ({ARTIST_CANONICAL_SQL}) a ON f.artist_id = a.artist_id
+LEFT JOIN ({USER_LATEST_LEVEL_SQL}) u ON f.user_id = u.user_id
+"""
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return listen_events(spark, data_dir), catalog_records(spark, data_dir)
@@ -173,3 +187,11 @@ def length_duration_mismatch(spark: SparkSession, data_dir: str, max_diff: float
 def approx_top_songs(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Songs holding at least ``share`` of all facts."""
     return facts.approx_top_songs(_facts(spark, data_dir), share)
+
+
+def songplays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide reporting table: every fact with its song, artist, listener and calendar attributes."""
+    log, catalog = _inputs(spark, data_dir)
+    return facts.songplays_enriched(
+        star.fact_songplays(log, catalog), star.dim_songs(catalog), artist_canonical(catalog), activity.user_latest_level(log)
+    )

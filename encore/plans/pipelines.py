@@ -14,15 +14,17 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators import star
+from encore.operators.delivery import merge_catalog, tag_catalog_delivery
 from encore.operators.facts import ts_in_month
 from encore.schemas import STAR_TABLES, stored_schema
-from encore.sources.json_files import read_catalog_files, read_log_files
-from encore.sources.storage import join_path, read_star_table, write_star_table, write_table
+from encore.sources.json_files import read_catalog_bodies, read_log_lines
+from encore.sources.raw_json import parse_catalog_bodies, parse_log_lines, quarantine_delivery
+from encore.sources.storage import announce, fresh_dir, join_path, published_path, read_star_table, write_star_table, write_table
 
 CATALOG_TABLES = ["songs", "artists"]
 ACTIVITY_TABLES = ["users", "time", "songplays"]
@@ -79,14 +81,105 @@ def full_rebuild(spark: SparkSession, log: DataFrame, catalog: DataFrame, root:
 
 
 def rebuild_from_json(
-    spark: SparkSession, input_root: str, output_root: str, log_layout: str = "flat"
+    spark: SparkSession, input_root: str, output_root: str, log_layout: str = "flat", log_root: str | None = None
 ) -> DataFrame:
-    """Read the delivered JSON trees under ``input_root`` and rebuild the star under ``output_root``."""
-    catalog = read_catalog_files(spark, input_root)
-    log = read_log_files(spark, input_root, log_layout)
+    """Read the delivered JSON trees under ``input_root`` and rebuild the star under ``output_root``.
+
+    The log is read from ``log_root`` if it has a root of its own.  The texts are parsed once and stored, as several tables are built from them.  Text that isn't a complete JSON object
+    gives a record of nulls.
+    """
+    records = fresh_dir(spark, "records")
+    write_table(parse_catalog_bodies(read_catalog_bodies(spark, input_root)), join_path(records, "catalog"))
+    write_table(parse_log_lines(read_log_lines(spark, log_root or input_root, log_layout)), join_path(records, "log"))
+    log, catalog = (spark.read.parquet(join_path(records, t)) for t in ("log", "catalog"))
     return full_rebuild(spark, log, catalog, output_root)
 
 
+def publish_star(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> str:
+    """Build a new version of the catalog and the five star tables under ``root`` and publish it; returns its folder.
+
+    Until all tables are written, readers keep the version before.
+    """
+    version = uuid.uuid4().hex
+    path = join_path(root, version)
+    write_table(catalog, join_path(path, "catalog"))
+    full_rebuild(spark, log, spark.read.parquet(join_path(path, "catalog")), path)
+    announce(spark, root, version)
+    return path
+
+
+def apply_deliveries(spark: SparkSession, log: DataFrame, files: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Bring the published star under ``root`` up to date with delivered catalog files and log lines; what changed, by table.
+
+    ``log`` is the log without the delivery.  Invalid files and lines are set aside, with reasons, in ``quarantine`` folders
+    beside the new version.  Old plays gain facts from newly delivered titles, so the facts are matched anew.  Applying the
+    same deliveries again changes nothing.
+    """
+    old, work = published_path(spark, root), fresh_dir(spark, "delivery")
+    write_table(tag_catalog_delivery(files), join_path(work, "tagged"))
+    merge = merge_catalog(spark.read.parquet(join_path(old, "catalog")), spark.read.parquet(join_path(work, "tagged")))
+    paths = quarantine_delivery(lines.dropDuplicates(["log_file", "line_no"]), join_path(work, "lines"))
+    delivered = spark.read.parquet(paths["records"]).select(log.columns)
+    new = publish_star(spark, log.unionByName(delivered), merge.merged, root)
+    write_table(merge.quarantine, join_path(new, "quarantine", "catalog"))
+    write_table(spark.read.parquet(paths["quarantine"]), join_path(new, "quarantine", "log"))
+    return star_changes(spark, old, new)
+
+
+def star_changes(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Rows before, added, removed and after per star table of two versions; ids of facts aren't compared."""
+
+    def rows(version: str, table: str) -> DataFrame:
+        if table == "songs":  # the stored table has no empty artist ids: folder names turn them into nulls
+            return star.dim_songs(spark.read.parquet(join_path(version, "catalog")))
+        return read_star_table(spark, version, table).drop("songplay_id")
+
+    out = None
+    for table in ALL_TABLES:
+        both = rows(old, table).withColumns({"__before": F.lit(1), "__after": F.lit(0)}).unionByName(
+            rows(new, table).withColumns({"__before": F.lit(0), "__after": F.lit(1)})
+        )
+        kinds = both.groupBy(*[c for c in both.columns if not c.startswith("__")]).agg(
+            F.sum("__before").alias("m"), F.sum("__after").alias("n")
+        )
+
+        def total(value: Column) -> Column:
+            return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+        part = kinds.agg(
+            total(F.col("m")).alias("rows_before"), total(F.greatest(F.col("n") - F.col("m"), F.lit(0))).alias("rows_added"),
+            total(F.greatest(F.col("m") - F.col("n"), F.lit(0))).alias("rows_removed"), total(F.col("n")).alias("rows_after"),
+        ).select(F.lit(table).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def erase_listeners(spark: SparkSession, log: DataFrame, listeners: DataFrame, root: str) -> DataFrame:
+    """Erase the listeners in ``listeners`` (``user_id``) from the star tables under ``root``; rows before, erased and left.
+
+    ``time`` names no listener, so it is built anew from the other listeners' plays in ``log``.  The rows that stay are
+    written to a folder of their own before the tables are replaced, so they can be restored if a write fails.
+    """
+    gone = listeners.where("user_id IS NOT NULL AND user_id <> ''").select("user_id").distinct()
+    left = {
+        "users": read_star_table(spark, root, "users").join(gone, "user_id", "left_anti"),
+        "time": star.dim_time(log.join(gone, F.col("userId") == F.col("user_id"), "left_anti")),
+        "songplays": read_star_table(spark, root, "songplays").join(gone, "user_id", "left_anti"),
+    }
+    before = {t: read_star_table(spark, root, t).count() for t in left}
+    work = fresh_dir(spark, "remaining")
+    for table, rows in left.items():
+        write_star_table(rows.select(*STAR_TABLES[table][0].fieldNames()), work, table)
+    for table in left:
+        write_star_table(read_star_table(spark, work, table), root, table)
+    counts = table_counts(spark, root, left)
+    rows_before = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("table_name")].cast("long")
+    return counts.select(
+        "table_name", rows_before.alias("rows_before"), (rows_before - F.col("row_count")).alias("rows_erased"),
+        F.col("row_count").alias("rows_left"),
+    )
+
+
 def _schema_matches(actual: T.StructType, expected: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in expected.fields]
 

@@ -14,7 +14,7 @@ from encore.operators import star
 from encore.plans import pipelines
 from encore.plans.star_jobs import DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_TIME_SQL, DIM_USERS_SQL, FACT_SONGPLAYS_SQL
 from encore.sources.storage import fresh_dir, read_slice, read_star_table, write_star_table
-from encore.sources.tables import catalog_records, listen_events
+from encore.sources.tables import catalog_json, catalog_records, listen_events, log_json
 
 SONGS_IN_YEAR_SQL = f"""
 SELECT song_id, title, duration, year, NULLIF(artist_id, '') AS artist_id FROM ({DIM_SONGS_SQL}) WHERE year = 1994
@@ -229,3 +229,35 @@ def sink_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file"),
     )
     return files.groupBy("compression").agg(F.countDistinct("file").alias("files"), F.count(F.lit(1)).alias("rows"))
+
+
+_OTHERS = """(SELECT * FROM listen_events WHERE coalesce(userId, '') = '' OR userId NOT IN
+    (SELECT userId FROM listen_events WHERE page = 'Cancellation Confirmation' AND userId IS NOT NULL))"""
+
+
+def _erased(table: str, sql: str) -> str:
+    left = sql.replace("listen_events", _OTHERS)
+    return f"""SELECT '{table}' AS table_name, b AS rows_before, b - l AS rows_erased, l AS rows_left
+    FROM (SELECT (SELECT count(*) FROM ({sql})) AS b, (SELECT count(*) FROM ({left})) AS l)"""
+
+
+ERASE_CANCELLED_LISTENERS_SQL = " UNION ALL ".join(
+    _erased(t, sql) for t, sql in (("users", DIM_USERS_SQL), ("time", DIM_TIME_SQL), ("songplays", FACT_SONGPLAYS_SQL))
+)
+
+
+def erase_cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase listeners who cancelled their account from the stored star; rows before, erased and left per table."""
+    log, catalog = _inputs(spark, data_dir)
+    root = fresh_dir(spark, "star")
+    pipelines.full_rebuild(spark, log, catalog, root)
+    cancelled = log.where(F.col("page") == "Cancellation Confirmation").select(F.col("userId").alias("user_id"))
+    return pipelines.erase_listeners(spark, log, cancelled, root)
+
+
+def apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored star up to date with a catalog and a log delivery; rows before, added, removed and after per table."""
+    log, catalog = _inputs(spark, data_dir)
+    root = fresh_dir(spark, "star")
+    pipelines.publish_star(spark, log, catalog, root)
+    return pipelines.apply_deliveries(spark, log, catalog_json(spark, data_dir), log_json(spark, data_dir), root)

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.schemas import CATALOG_FIELDS, LOG_FIELDS
-from encore.sources.raw_json import track_id_from_path
+from encore.sources.raw_json import is_blank, track_id_from_path
 from encore.sources.storage import join_path
 
-LOG_LAYOUTS = {"flat": "log_data/*.json", "nested": "log_data/*/*/*.json"}
+CATALOG_TREE = "song_data/*/*/*/*.json"
+LOG_LAYOUTS = {"flat": "log_data/*.json", "nested": "log_data/*/*/*.json", "any": "log_data/{*,*/*/*}.json"}
 
 
 def read_catalog_files(spark: SparkSession, root: str, mode: str = "PERMISSIVE", multi_line: bool = False) -> DataFrame:
@@ -27,7 +28,7 @@ def read_catalog_files(spark: SparkSession, root: str, mode: str = "PERMISSIVE",
         spark.read.schema(CATALOG_FIELDS)
         .option("mode", mode)
         .option("multiLine", str(multi_line).lower())
-        .json(join_path(root, "song_data/*/*/*/*.json"))
+        .json(join_path(root, CATALOG_TREE))
     )
     return df.select(track_id_from_path(F.col("_metadata.file_path")).alias("track_id"), *CATALOG_FIELDS.fieldNames())
 
@@ -42,7 +43,7 @@ def read_log_files(
 ) -> DataFrame:
     """The daily log files under ``root`` as typed rows, with the file each came from.
 
-    ``layout`` is ``flat`` or ``nested`` (year/month folders); ``pattern``
+    ``layout`` is ``flat``, ``nested`` (year/month folders) or ``any`` of both; ``pattern``
     names another file glob below ``root``.  With ``infer=True`` the schema is
     inferred from the data (one extra pass over it).
     """
@@ -54,3 +55,30 @@ def read_log_files(
         return df
     log_file = F.regexp_extract(F.col("_metadata.file_path"), r"(log_data/.*)$", 1)
     return df.select(*df.columns, log_file.alias("log_file"))
+
+
+def _path_from(folder: str):
+    """The path of the file a row came from, from ``folder`` on."""
+    return F.regexp_extract(F.col("_metadata.file_path"), rf"({folder}/.*)$", 1)
+
+
+def read_catalog_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """(file_path, body): the whole text of every catalog file under ``root``; blank files are left out."""
+    texts = spark.read.text(join_path(root, CATALOG_TREE), wholetext=True)
+    return texts.select(_path_from("song_data").alias("file_path"), F.col("value").alias("body")).where(~is_blank("body"))
+
+
+def read_log_lines(spark: SparkSession, root: str, layout: str = "flat") -> DataFrame:
+    """(log_file, line): every line of the daily log files under ``root`` that isn't blank."""
+    texts = spark.read.text(join_path(root, LOG_LAYOUTS[layout]), lineSep="\n")
+    return texts.select(_path_from("log_data").alias("log_file"), F.col("value").alias("line")).where(~is_blank("line"))
+
+
+def list_files(spark: SparkSession, root: str, tree: str) -> DataFrame:
+    """(file): the paths of the files that match ``tree`` under ``root``, from Spark's own listing of them.
+
+    Scans leave empty files out, so they can't give this list.
+    """
+    folder = tree.split("/")[0] + "/"
+    names = {folder + path.partition(f"/{folder}")[2] for path in spark.read.text(join_path(root, tree)).inputFiles()}
+    return spark.createDataFrame([(name,) for name in sorted(names)], "file string")

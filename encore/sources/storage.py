@@ -130,23 +130,41 @@ def partition_row_counts(spark: SparkSession, path: str, schema: T.StructType, p
     return read_table(spark, path, schema).groupBy(*parts).agg(F.count(F.lit(1)).alias("rows"))
 
 
+_ENTRY = "number long, version string"
+
+
+def announce(spark: SparkSession, root: str, version: str) -> None:
+    """Make the folder ``version`` under ``root`` the published one, in one step: the list of versions gets an entry."""
+    number = 1 + max((r.number for r in _entries(spark, root)), default=0)
+    entry = spark.createDataFrame([(number, version)], _ENTRY)
+    entry.coalesce(1).write.mode("append").parquet(join_path(root, "published"))
+
+
+def _entries(spark: SparkSession, root: str) -> list:
+    """The last published version of a root, if any, as a list."""
+    entries = join_path(root, "published")
+    spark.createDataFrame([], _ENTRY).write.mode("append").parquet(entries)  # so that a new root can be read
+    return spark.read.schema(_ENTRY).parquet(entries).orderBy(F.desc("number")).take(1)
+
+
+def published_path(spark: SparkSession, root: str) -> str | None:
+    """The folder of the version published last under ``root``, or None."""
+    last = _entries(spark, root)
+    return join_path(root, last[0].version) if last else None
+
+
 def publish(df: DataFrame, root: str) -> DataFrame:
     """Replace the published version of the table at ``root`` by ``df`` in one step; returns it as stored.
 
     The rows are written to a folder of their own first.  Readers go by the list of published versions, which gets its new
     entry, one small file, only when all rows are in place, so a write that fails leaves the old version readable.
     """
-    spark = df.sparkSession
-    entries, version = join_path(root, "published"), uuid.uuid4().hex
-    entry = spark.createDataFrame([], "number long, version string")
-    entry.write.mode("append").parquet(entries)
-    number = spark.read.schema(entry.schema).parquet(entries).agg(F.max("number")).first()[0] or 0
+    version = uuid.uuid4().hex
     write_table(df, join_path(root, version))
-    spark.createDataFrame([(number + 1, version)], entry.schema).coalesce(1).write.mode("append").parquet(entries)
-    return read_published(spark, root)
+    announce(df.sparkSession, root, version)
+    return read_published(df.sparkSession, root)
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The version of a table that ``publish`` put in place last."""
-    entries = spark.read.schema("number long, version string").parquet(join_path(root, "published"))
-    return spark.read.parquet(join_path(root, entries.orderBy(F.desc("number")).first().version))
+    return spark.read.parquet(published_path(spark, root))
