@@ -66,8 +66,20 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return grams[at], context, first, last, at
 
 
+def _settled(gram: np.ndarray, context: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """0 for the first of each kind of surroundings, and a number from 1 to 1000 for those that follow it."""
+    order = np.lexsort((place, doc, context, gram))
+    new = (np.diff(gram[order], prepend=0) != 0) | (np.diff(context[order], prepend=0) != 0)
+    new[:1] = True
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    out = np.zeros(len(gram), np.int32)
+    out[order] = np.where((doc[order] != doc[first]) | (place[order] != place[first]), 1 + np.arange(len(gram)) % 1000, 0)
+    return out
+
+
 def _all_anchors(docs: DataFrame, length: int) -> DataFrame:
-    names = ["gram", "context", "id", "place"]
+    """Anchors of all texts.  Those with ``deal`` above 0 are known to have been seen before, in a text of the same step."""
+    names = ["gram", "context", "id", "place", "deal"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,20 +93,31 @@ def _all_anchors(docs: DataFrame, length: int) -> DataFrame:
                         place = (first + low) << 16 | (last - first) << 8 | (at - first)
                         parts.append((gram.view(np.int64), context.view(np.int64), np.full(len(gram), doc), place))
                 if parts:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=names)
+                    found = [np.concatenate(c) for c in zip(*parts)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*found, _settled(*found))], names=names)
 
-    return docs.mapInArrow(run, "gram long, context long, id long, place long")
+    return docs.mapInArrow(run, "gram long, context long, id long, place long, deal int")
 
 
 def _sort_out(found: DataFrame) -> DataFrame:
-    """Rows (gram, id, place, again): surroundings seen before, and the first of each kind where an anchor has several."""
-    ordered = found.repartition("gram").sortWithinPartitions("gram", "context", "id", "place")
+    """Rows (gram, id, place, again): surroundings seen before, and the first of each kind where an anchor has several.
+
+    Those known to be seen before only pass through, spread over all tasks, so a passage that many texts share costs the
+    task of its anchor one row a step and not one a text.
+    """
+    ordered = found.repartition("gram", "deal").sortWithinPartitions("gram", "context", "id", "place")
     names = ["gram", "id", "place", "again"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the first place of the last surroundings, until it is known whether its anchor has others
         for batch in batches:
-            gram, context, doc, place = (c.to_numpy() for c in batch.columns)
+            gram, context, doc, place, deal = (c.to_numpy() for c in batch.columns)
+            if (known := deal > 0).any():
+                sent = [gram[known], doc[known], place[known], known[known]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in sent], names=names)
+                gram, context, doc, place = (c[~known] for c in (gram, context, doc, place))
+                if not len(gram):
+                    continue
             if held is not None:
                 gram, context, doc, place = (np.insert(c, 0, h) for c, h in zip((gram, context, doc, place), held[:4]))
             new_gram = np.diff(gram, prepend=gram[0] - 1 if gram[0] > -_NO_ID else gram[0] + 1) != 0
@@ -184,13 +207,31 @@ def _compare(segments: DataFrame, length: int) -> DataFrame:
     return ordered.select("gram", "id", "start", "offset", "data").mapInArrow(run, "id long, start long, stop long")
 
 
-def find_repeats(docs: DataFrame, *, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _compare_common(segments: DataFrame, length: int) -> DataFrame:
+    """The same spans as ``_compare`` for anchors with very many surroundings: every string is looked up by its hash."""
+    strings = segments.select("gram", "id", "start", F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("i"), "data")
+    strings = strings.select(
+        "gram", "id", "start", (F.col("start") + F.col("i")).alias("at"), F.xxhash64(F.substring("data", F.col("i") + 1, F.lit(length))).alias("key")
+    )
+    firsts = strings.groupBy("gram", "key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    again = strings.join(stored(firsts.where("n > 1").drop("n"), "first-strings"), ["gram", "key"]).where(F.struct("id", "at") != F.col("first"))
+    return again.groupBy("gram", "id", "start").agg(F.min("at").alias("first"), (F.max("at") + length).alias("stop")).select(
+        "id", F.col("first").alias("start"), "stop"
+    )
+
+
+def find_repeats(
+    docs: DataFrame, *, length: int = 100, most_texts: int = 1 << 14, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """(id, text, spans) per row: the UTF-8 bytes of its text, and the sorted spans (start, stop) of repeated bytes.
 
     A byte is repeated if a string of ``length`` bytes around it, within its text, also starts earlier: in a row with a
     smaller id or before it in the same text.  Rows without an id come last.  Null texts are empty; texts shorter than
     ``length`` have no repeats.  Rows are told apart by id: equal rows are judged as one, and if different texts share an id,
     a span found in one of them is taken from all.
+
+    Anchors with more than ``most_texts`` different surroundings aren't compared in one task but string by string, by hash,
+    with the same result.
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), text_bytes(text_col).alias("text"))
     sorted_out = stored(_sort_out(_all_anchors(rows, length)), "repeated-anchors")
@@ -201,8 +242,17 @@ def find_repeats(docs: DataFrame, *, length: int = 100, id_col: str = "doc_id",
     segments = rows.join(wanted, "id").select("id", "text", F.explode("wanted").alias("w")).select(
         "id", "w.gram", "w.start", "w.offset", F.substring("text", F.col("w.start").cast("int") + 1, F.col("w.width").cast("int")).alias("data")
     )
+    common = places.where("NOT again").groupBy("gram").count().where(F.col("count") > most_texts).select("gram")
+    common = stored(common, "common-anchors")
+    if common.isEmpty():
+        compared = _compare(segments, length)
+    else:
+        segments = stored(segments, "segments")
+        compared = _compare(segments.join(common, "gram", "left_anti"), length).unionByName(
+            _compare_common(segments.join(common, "gram", "left_semi"), length)
+        )
     spans = places.where("again").select("id", "start", (F.col("start") + F.col("width")).alias("stop"))
-    spans = spans.unionByName(_compare(segments, length))
+    spans = spans.unionByName(compared)
     gathered = spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     return rows.join(gathered, "id", "left").select(F.nullif("id", F.lit(_NO_ID)).alias("id"), "text", "spans")
 
