@@ -26,6 +26,7 @@ _STEP = 1 << 20  # bytes of a text whose anchors are chosen at a time
 _SYMBOLS = np.frombuffer(hashlib.shake_256(b"symbols").digest(8 * 256), np.uint64)
 _NO_ID = (1 << 63) - 1
 _TEXTS_AT_ONCE = 1 << 16
+_MOST_TEXTS = 1 << 18  # surroundings of one anchor in one task, at about 400 bytes each
 
 
 def _run_hashes(data: np.ndarray) -> dict[int, np.ndarray]:
@@ -221,7 +222,7 @@ def _compare_common(segments: DataFrame, length: int) -> DataFrame:
 
 
 def find_repeats(
-    docs: DataFrame, *, length: int = 100, most_texts: int = 1 << 14, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, length: int = 100, most_texts: int = _MOST_TEXTS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """(id, text, spans) per row: the UTF-8 bytes of its text, and the sorted spans (start, stop) of repeated bytes.
 
@@ -231,7 +232,7 @@ def find_repeats(
     a span found in one of them is taken from all.
 
     Anchors with more than ``most_texts`` different surroundings aren't compared in one task but string by string, by hash,
-    with the same result.
+    with the same result but several times the data to shuffle.
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), text_bytes(text_col).alias("text"))
     sorted_out = stored(_sort_out(_all_anchors(rows, length)), "repeated-anchors")
