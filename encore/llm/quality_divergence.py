@@ -22,6 +22,7 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur au avec pas",
     "es": "de la que el en y a los del se las por un para con no una su al lo",
 }
+NO_LANGUAGE = ["und", "unk", "unknown", "mul", "mis", "zxx", "none", "null"]
 SYMBOLS = b"#*$%&|<>"
 _SPACE = b"\t\n\x0b\x0c\r "
 _CLASSES = [
@@ -98,6 +99,31 @@ def jensen_shannon(a: Column, b: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 
 
+def _language(lang: str) -> Column:
+    """The language's code in lower case; null if it is blank or stands for an unknown or mixed language."""
+    code = F.lower(F.trim(lang))
+    return F.when(~code.isin("", *NO_LANGUAGE), code)
+
+
+def _likely_language(common: str) -> Column:
+    """The language whose common words a text holds most of; null if it holds none."""
+    votes = []
+    for lang, words in COMMON_WORDS.items():
+        places = F.lit([_LISTED.index(w.encode()) + 1 for w in words.split()])
+        n = F.aggregate(places, F.lit(0).cast("long"), lambda a, i: a + F.get(common, i))
+        votes.append(F.struct(n.alias("n"), F.lit(lang).alias("lang")))
+    most = F.array_max(F.array(*votes))
+    return F.when(most["n"] > 0, most["lang"])
+
+
+def _any_script(shares: Column) -> Column:
+    """Shares of character classes with characters outside ASCII counted as small letters."""
+    small, other = 1, len(_CLASSES) - 1
+    return F.transform(
+        shares, lambda x, i: F.when(i == small, x + F.get(shares, F.lit(other))).when(i == other, 0.0).otherwise(x)
+    )
+
+
 def score_quality(
     docs: DataFrame,
     *,
@@ -105,6 +131,7 @@ def score_quality(
     max_word_distance: float = 0.3,
     full_chars: int = 650,
     full_words: int = 150,
+    min_texts: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -115,14 +142,21 @@ def score_quality(
     Distances of short texts are large by chance, by about the root of their length.  The limits therefore hold from
     ``full_chars`` characters and ``full_words`` words on and are raised by that root below; texts of under a quarter of
     these lengths are not judged by distance at all, though it is still reported.
-    References are medians over all texts that pass the base rules and have the full lengths, one for each language; rows
-    without a language share one, and a language without such texts has none, which leaves its distances null and its
-    texts kept.  Null texts are empty and fail; repeated rows are each judged; an empty table gives an empty result.
+    References are medians over all texts that pass the base rules and have the full lengths, one for each language with at
+    least ``min_texts`` of them, so that a few odd texts can't set what is usual.  Texts without a language (null, blank or a
+    code for unknown) build references of their own, apart by the common words they hold most.
+
+    A text without a language is judged by the nearest reference of all.  So is one whose language has no reference, but
+    only by its characters, with letters of any script alike: its usual words aren't known.  Without any reference,
+    distances are null and texts kept.  Null texts are empty and fail; repeated rows are each judged; an empty table gives an
+    empty result.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = text_measures(docs, id_col=id_col, text_col=text_col, lang_col=lang_col)
     rows = stored(rows.withColumn("base_failed", failed), "text-measures")
-    shares = rows.select("*", _shares("classes").alias("class_shares"), _shares("common").alias("common_shares"))
+    shares = rows.select(
+        "*", _shares("classes").alias("class_shares"), _shares("common").alias("common_shares"), _language("lang").alias("of")
+    )
 
     def usual_shares(name: str, size: int) -> Column:
         middle = F.array(*[F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(size)])
@@ -130,20 +164,33 @@ def score_quality(
         return F.transform(middle, lambda x: x / total)
 
     usual = shares.where(~F.col("base_failed") & (F.col("word_chars") >= full_chars) & (F.col("n_words") >= full_words))
-    usual = usual.groupBy(F.col("lang").alias("of")).agg(
-        usual_shares("class_shares", len(_CLASSES)).alias("usual_classes"), usual_shares("common_shares", len(_LISTED) + 1).alias("usual_common")
+    usual = usual.groupBy("of", F.when(F.col("of").isNull(), _likely_language("common")).alias("likely")).agg(
+        F.count(F.lit(1)).alias("n"), usual_shares("class_shares", len(_CLASSES)).alias("classes"),
+        usual_shares("common_shares", len(_LISTED) + 1).alias("common"),
     )
-    judged = shares.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        *rows.columns,
-        jensen_shannon(F.col("class_shares"), F.col("usual_classes")).alias("char_distance"),
-        jensen_shannon(F.col("common_shares"), F.col("usual_common")).alias("word_distance"),
+    known = usual.where(F.col("n") >= min_texts).agg(F.collect_list(F.struct("of", "likely", "classes", "common")).alias("known"))
+    # Texts without any common word may all be junk; they count only where there is nothing else to compare with.
+    named = F.filter("known", lambda r: r["of"].isNotNull() | r["likely"].isNotNull())
+    known = known.select("known", F.when(F.size(named) > 0, named).otherwise(F.col("known")).alias("all_known"))
+    own = F.filter("known", lambda r: r["of"] == F.col("of"))
+    judged = shares.crossJoin(F.broadcast(known)).withColumn("own", own).withColumn("foreign", F.col("of").isNotNull() & (F.size("own") == 0))
+
+    def nearest(shares: str, reference: str, alike=lambda x: x) -> Column:
+        compared = F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("all_known"))
+        return F.array_min(F.transform(compared, lambda r: jensen_shannon(alike(F.col(shares)), alike(r[reference]))))
+
+    judged = judged.select(
+        *rows.columns, "foreign",
+        F.when(F.col("foreign"), nearest("class_shares", "classes", _any_script))
+        .otherwise(nearest("class_shares", "classes")).alias("char_distance"),
+        nearest("common_shares", "common").alias("word_distance"),
     )
 
     def beyond(distance: str, limit: float, length: str, full: int) -> Column:
         raised = limit * F.sqrt(full / F.least(F.greatest(F.col(length), F.lit(1)), F.lit(full)))
         return (4 * F.col(length) >= full) & (F.col(distance) > raised)
 
-    strange = beyond("char_distance", max_char_distance, "word_chars", full_chars) | beyond(
-        "word_distance", max_word_distance, "n_words", full_words
+    strange = beyond("char_distance", max_char_distance, "word_chars", full_chars) | (
+        ~F.col("foreign") & beyond("word_distance", max_word_distance, "n_words", full_words)
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).drop("foreign")
