@@ -33,7 +33,10 @@ _INLINE = set(
 _CONTAINERS = set("article aside blockquote body details div dl figure footer form header main nav ol section table ul".split())
 _ARTICLE = {"article", "main"}
 _ASIDE = {"aside", "footer", "form", "nav"}
+_PROSE = set("h1 h2 h3 h4 h5 h6 p li blockquote pre dt dd td th figcaption".split())
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Names that tell what an element has or lacks, not what it is, such as has-sidebar.
+_STATES = re.compile(r"(?<![a-z])(?:has|with|without|no|show|hide)[-_]+[a-z]+")
 # Words in class, id and role attributes of elements that surround an article.
 _ASIDE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
@@ -67,6 +70,19 @@ LABELLED_PAGES = [
         (1, "<div>By August they were selling plums from a cart, and by September they had run out of baskets and of neighbours to ask.</div>"),
         (0, "<div><a href=x>Older entries from the garden diary of the two sisters</a></div>"), (0, "<div>Imprint</div>"),
     ],
+    [
+        (0, "<div>The Quarry Gazette</div>"), (0, "<ul><li><a href=x>Start</a>"), (0, "<li><a href=x>Letters</a></ul>"),
+        (1, "<div class=post><h1>Bees in the old quarry</h1>"), (1, "<p>They came in May.</p>"),
+        (1, "<p>Since then the keeper has counted eleven hives on the south wall, and the twelfth is being built from old crates.</p>"),
+        (1, "<h2>What they need</h2>"), (1, "<ul><li>Clean water</li>"), (1, "<li>Sun</li>"),
+        (1, "<li>Flowers from March to October</li></ul>"), (1, "<p>Ask <a href=x>the keeper</a> for seeds.</p></div>"),
+        (0, "<p><a href=x>Next letter</a></p>"), (0, "<div id=footer><p>Printed in the village.</p></div>"),
+    ],
+    [
+        (0, "<div><a href=x>Home</a> <a href=x>Recipes</a></div>"), (1, "<h2>Barley soup</h2>"), (1, "<h3>Take</h3>"),
+        (1, "<ol><li>Two cups of barley</li>"), (1, "<li>One onion</li></ol>"), (1, "<p>Boil for an hour.</p>"), (1, "<p>Serve hot.</p>"),
+        (0, "<ul><li><a href=x>Bean soup</a></li>"), (0, "<li><a href=x>All soups</a></li></ul>"), (0, "<div>Version 2</div>"),
+    ],
 ]
 
 
@@ -77,18 +93,27 @@ class Block:
     linked: int
     in_article: bool
     in_aside: bool
+    in_prose: bool  # in a heading, paragraph, list item or table cell
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The page's texts in order, cut at block-level tags; scripts, styles, comments and empty blocks are left out."""
-    blocks, parts, linked, open_links = [], [], 0, 0
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    """The page's texts in order, cut at block-level tags; scripts, styles, comments and empty blocks are left out.
+
+    Elements named like an article's surroundings set their texts aside.  Those around the page's article itself don't count:
+    of all articles, the ones with the fewest such elements around them are taken to be the page's own.
+    """
+    blocks, parts, linked, open_links, last = [], [], 0, 0, ""
+    # Per open element: tag, in an article, set aside by a tag, elements around that are named so, and the nearest of homes.
+    stack: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, -1)]
+    homes: list[tuple[str, int]] = []  # articles: tag and number of such elements around
+    around: list[tuple[int, int]] = []  # the same two figures of each block
 
     def close() -> None:
         nonlocal linked
         words = unescape("".join(parts)).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), *stack[-1][1:]))
+            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), *stack[-1][1:3], last in _PROSE))
+            around.append(stack[-1][3:])
         parts.clear()
         linked = 0
 
@@ -114,18 +139,30 @@ def text_blocks(html: str) -> list[Block]:
             continue
         close()
         open_links = 0
+        last = "" if end else tag
         if tag not in _CONTAINERS:
             continue
         if not end:
-            _, article, aside = stack[-1]
-            names = " ".join("".join(m) for m in _NAMED.findall(found["own"])).lower()
-            named = not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in _ARTICLE | {"body"}
-            stack.append((tag, article or tag in _ARTICLE, aside or tag in _ASIDE or named or (tag == "header" and not article)))
-        elif any(tag == name for name, _, _ in stack):
+            _, article, aside, wrappers, home = stack[-1]
+            names = _STATES.sub(" ", " ".join("".join(m) for m in _NAMED.findall(found["own"])).lower())
+            named = not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+            aside = aside or tag in _ASIDE or (tag == "header" and not article)
+            if tag in _ARTICLE:
+                if not aside and not named:
+                    homes.append((tag, wrappers))
+                    home = len(homes) - 1
+            elif named and tag != "body":
+                wrappers += 1
+            stack.append((tag, article or tag in _ARTICLE, aside, wrappers, home))
+        elif any(tag == name for name, *_ in stack):
             while stack.pop()[0] != tag:
                 pass
     add(html[at:])
     close()
+    fewest = {tag: min(n for name, n in homes if name == tag) for tag, _ in homes}
+    for block, (wrappers, home) in zip(blocks, around):
+        tag, outside = homes[home] if home >= 0 else ("", 0)
+        block.in_aside |= wrappers > (outside if outside == fewest.get(tag) else 0)
     return blocks
 
 
@@ -133,7 +170,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """Words and link density of each block and its neighbours, and the elements it lies in."""
     own = np.array([(b.words, b.linked / b.words) for b in blocks]).reshape(-1, 2)
     padded = np.pad(own, ((1, 1), (0, 0)))
-    places = np.array([(b.in_article, b.in_aside) for b in blocks], float).reshape(-1, 2)
+    places = np.array([(b.in_article, b.in_aside, b.in_prose) for b in blocks], float).reshape(-1, 3)
     return np.concatenate([places, own, padded[:-2], padded[2:]], 1)
 
 

@@ -78,6 +78,24 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark, tree):
     assert len(got) == 5 and all(r.text == "" for r in got if r.id != 1)
 
 
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "sidebar-layout", "page widget social"])
+def test_an_article_is_found_in_a_wrapper_named_like_its_surroundings(tree, wrapper):
+    long = "word " * 40
+    article = f"<article><h1>Title</h1><p>{long}</p><p>Short.</p><div class=share>Share {long}</div></article>"
+    comments = f"<section id=comments><article class=comment><p>I think {long}</p></article></section>"
+    for inner in (article, f"<main>{article}</main>"):
+        page = f'<nav><a href=x>Home</a></nav><div class="{wrapper}">{inner}{comments}<div class=sidebar>{long}</div></div>'
+        assert main_text(page, tree) == f"Title\n\n{long.strip()}\n\nShort."
+
+
+def test_pages_without_article_tags_keep_headings_and_lists(tree):
+    page = """<div><a href=x>Front page</a> <a href=x>Contact</a></div><div id=content class=with-sidebar><h1>Mending nets</h1>
+    <p>It takes patience.</p><p>The fishermen of the bay sit on the quay from noon until the light is gone, each with a wooden needle.</p>
+    <h2>Tools</h2><ul><li>Needle</li><li>Strong twine</li></ul><p>That is all.</p></div>
+    <ul><li><a href=x>Older</a></li><li><a href=x>Newer texts</a></li></ul><div class=footer><p>All rights reserved.</p></div>"""
+    assert [part.split()[0] for part in main_text(page, tree).split("\n\n")] == ["Mending", "It", "The", "Tools", "Needle", "Strong", "That"]
+
+
 def test_blocks_count_links():
     blocks = text_blocks("<ul><li><a href=x>one two</a> three</li></ul>plain")
     assert [(b.text, b.words, b.linked) for b in blocks] == [("one two three", 3, 2), ("plain", 1, 0)]
