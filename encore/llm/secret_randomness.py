@@ -27,13 +27,15 @@ FORMATS = {
 RANDOM = "random"
 KINDS = [*FORMATS, RANDOM]
 SIGNS = {"assign": (":", "="), "access": ("AKIA",)}  # what a text must hold for a format to occur
-# Unbroken strings of 20 characters and more that hold a digit.
-_STRINGS = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# Unbroken strings of 20 characters and more.
+_STRINGS = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+_HIDDEN = "\0"  # stands for each character of a known format while other strings are sought
 ALPHABETS = {
     "[0-9a-f]+": "0123456789abcdef",
     "[0-9A-F]+": "0123456789ABCDEF",
     "[A-Z2-7]+=*": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "[a-z0-9]+": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "[A-Za-z]+": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "[A-Za-z0-9]+": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     ".*": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
@@ -158,7 +160,8 @@ def find_secrets(
     """Return (id, spans) and the columns in ``keep``; spans are structs (start, kind, end) in order.
 
     Positions count code points from 0 and ``end`` is exclusive.  ``kind`` indexes ``KINDS``: spans of known formats,
-    which may overlap one another, then strings that look random and touch none of those.  ``rate`` is the share of
+    which may overlap one another, then strings, or what those formats leave of them, that look
+    random.  ``rate`` is the share of
     false rejections allowed when structured strings are set aside.  Null and empty texts have no spans, repeated rows
     each keep theirs, and an empty table gives an empty result.
     """
@@ -169,13 +172,10 @@ def find_secrets(
         whole = _located(text, pattern, SIGNS.get(kind, ()))
         long_enough = F.filter(whole, lambda s: F.length(F.regexp_extract(s["match"], pattern, group)) >= least)
         spans.append(_spans(long_enough, i))
-    rows = rows.select(
-        "id", *keep, F.array_sort(F.concat(*spans)).alias("formats"),
-        _located(text, _STRINGS).alias("strings"),
-    )
-    apart = F.filter("strings", lambda s: ~F.exists("formats", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+    rows = rows.select("id", *keep, "own_text", F.array_sort(F.concat(*spans)).alias("formats"))
+    rows = rows.select("id", *keep, "formats", _located(_hidden(text, F.col("formats")), _STRINGS).alias("strings"))
     tested = stored(
-        rows.withColumn("strings", apart).withColumn(
+        rows.withColumn(
             "strings", F.transform("strings", lambda s: F.struct(s["start"], s["end"], _randomness(s["match"]).alias("p")))
         ),
         "tested-strings",
@@ -192,18 +192,33 @@ def find_secrets(
     return tested.select("id", *keep, F.array_sort(F.concat("formats", _spans(random, len(FORMATS)))).alias("spans"))
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by ``mark``."""
+def _replaced(text: Column, spans: Column, put) -> Column:
+    """The text with each span replaced by ``put(at, span)``, where ``at`` is the end of the spans before it."""
     begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
 
     def step(state: Column, span: Column) -> Column:
-        before = F.when(
-            span["start"] >= state["at"],
-            F.concat(F.substr(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int")), F.lit(mark)),
-        ).otherwise("")
-        return F.struct(F.concat(state["done"], before).alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+        gap = F.greatest(span["start"] - state["at"], F.lit(0))
+        before = F.substr(text, (state["at"] + 1).cast("int"), gap.cast("int"))
+        done = F.concat(state["done"], before, put(state["at"], span))
+        return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
 
     def close(state: Column) -> Column:
         return F.concat(state["done"], F.substr(text, (state["at"] + 1).cast("int")))
 
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, close))
+
+
+def _hidden(text: Column, spans: Column) -> Column:
+    """The text with all characters of the spans, and a sign that joins a span to its neighbour, hidden in place."""
+
+    def cover(at: Column, span: Column) -> Column:
+        return F.repeat(F.lit(_HIDDEN), F.greatest(span["end"] - F.greatest(span["start"], at), F.lit(0)).cast("int"))
+
+    signs = f"(?<={_HIDDEN})[+/_=-]|[+/_=-](?={_HIDDEN})"
+    covered = F.regexp_replace(_replaced(text, spans, cover), signs, _HIDDEN)
+    return F.when(F.size(spans) == 0, text).otherwise(covered)
+
+
+def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """The text with every span, or run of overlapping spans, replaced by ``mark``."""
+    return _replaced(text, spans, lambda at, span: F.when(span["start"] >= at, F.lit(mark)).otherwise(""))
