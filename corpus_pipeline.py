@@ -17,30 +17,42 @@ from encore.llm.simhash_variants import simhash_components
 from encore.sources.tables import source_table
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose id is not among the ``id`` values of ``found``."""
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that every reader sees the same numbers.
+
+    Ids can't tell rows apart: they may be null, or used again for another text.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The numbered rows that are not among the ``id`` values of ``found``, without their numbers."""
+    return rows.join(found.select(F.col("id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _without(docs, score_quality(docs).where("NOT kept"))
+    rows = _numbered(docs)
+    return _without(rows, score_quality(rows, id_col=ROW).where("NOT kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row of it if it is repeated."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id"))
-    kept = _without(docs, simhash_components(docs).where("id <> component"))
-    if repeated.isEmpty():
-        return kept
-    copies = kept.join(repeated.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select(docs.columns)
-    return _without(kept, repeated).unionByName(copies.dropDuplicates(["doc_id"]))
+    """Keep one row of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    rows = _numbered(docs)
+    groups = simhash_components(rows, id_col=ROW).select(F.col("id").alias(ROW), "component")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component").agg(F.min(place).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_windows(docs, source_table(spark, data_dir, "benchmark"))
-    return _without(docs, found.where(F.size("spans") > 0))
+    rows = _numbered(docs)
+    found = find_benchmark_windows(rows, source_table(spark, data_dir, "benchmark"), id_col=ROW)
+    return _without(rows, found.where(F.size("spans") > 0))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
