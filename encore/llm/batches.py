@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
@@ -13,20 +13,40 @@ from pyspark.sql.types import _parse_datatype_string
 from encore.sources.storage import fresh_dir
 
 ROWS_PER_STEP = 512
+BYTES_PER_STEP = 4 << 20
+ROWS_PER_BATCH = 2000
+BYTES_PER_BATCH = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have the session send Python workers at most 8 MB or 2000 rows at a time, but for rows that are larger.
+
+    Spark's own limit is a number of rows; with whole texts in them, batches of that size take much of a worker's memory,
+    in Spark and in Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
+
+
+def steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of at most 512 rows and about 4 MB; a row larger than that comes alone."""
+    rows = max(1, min(ROWS_PER_STEP, BYTES_PER_STEP * batch.num_rows // max(batch.nbytes, 1)))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
 
 
 def map_columns(df: DataFrame, work: Callable[..., dict[str, list]], schema: str) -> DataFrame:
-    """Apply ``work(*columns)`` to the rows of ``df``, a few hundred at a time.
+    """Apply ``work(*columns)`` to the rows of ``df``, a few megabytes at a time.
 
     ``work`` gets one Python list per input column and returns the output columns by name.  Working on short runs
     of rows bounds the Python objects alive at once, whatever size of batch Spark sends.
     """
+    small_batches(df.sparkSession)
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_PER_STEP):
-                rows = batch.slice(at, ROWS_PER_STEP)
+            for rows in steps(batch):
                 yield pa.RecordBatch.from_pydict(work(*(c.to_pylist() for c in rows.columns)), schema=arrow)
 
     return df.mapInArrow(run, schema)
@@ -37,9 +57,12 @@ def text_bytes(column: str):
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back, so that nothing before it runs again."""
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` to the cluster's shared folder and read it back, so that nothing before it runs again.
+
+    ``options`` are those of the Parquet writer.
+    """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

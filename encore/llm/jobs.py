@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.batches import stored
 from encore.llm.benchmark_windows import find_benchmark_windows, span_total
 from encore.llm.column_suffixes import drop_repeats, find_repeats
 from encore.llm.config_packing import pack_documents
 from encore.llm.html_blocks import extract_main_text
+from encore.llm.license_notices import find_licenses
 from encore.llm.quality_divergence import score_quality
 from encore.llm.secret_randomness import FORMATS, KINDS, find_secrets
 from encore.llm.simhash_variants import simhash_components
 from encore.llm.toxicity_cnn import labelled_sample, score_toxicity, train_toxicity
+from encore.llm.vector_codes import compress_vectors, with_label_error
 from encore.llm.warc_chunks import read_warc, record_summaries, write_warc
 from encore.sources.storage import fresh_dir
 from encore.sources.tables import source_table
@@ -76,6 +81,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's named licenses: exact phrases, and notices that may hold a few wrong letters.
+
+    ``score`` is the share of right letters of the best notice, 1 if a phrase stands there exactly, 0 if nothing is found.
+    """
+    found = find_licenses(source_table(spark, data_dir, "documents"))
+    words, named = F.col("phrases.word"), F.col("phrases.label")
+    best = F.array_max(F.transform("notices", lambda n: 1 - n["errors"] / n["letters"]))
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"), listed(named).alias("base_labels"),
+        listed(F.concat(named, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(best, F.lit(0.0))).alias("score"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives in the shared folder, and describe the records read back from them."""
     path = fresh_dir(spark, "warc")
@@ -114,3 +139,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and its error, with the error of its label and a digest of the codebooks."""
+    coded, books = compress_vectors(source_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return with_label_error(stored(coded, "vector-codes")).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
