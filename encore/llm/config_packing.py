@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.batches import stored, text_bytes
+from encore.llm.batches import small_batches, steps, stored, text_bytes
 from encore.llm.word_tokens import WordTokens
 
 END_OF_TEXT = 1
@@ -130,9 +130,9 @@ def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool)
         tokens, seen, part = _tokens(tokenizer_json), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
+            for few in steps(batch):
                 rows = []
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
+                ids, texts = (c.to_pylist() for c in few.columns)
                 for doc, text in zip(ids, texts):
                     data = tokens.encode(text) + end
                     for piece, first in enumerate(range(0, len(data), 4 * capacity)):
@@ -165,6 +165,7 @@ def pack_documents(
     ``tokenizer_file`` is read where the job is started and its contents sent along; it defaults to
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
+    small_batches(docs.sparkSession)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         tokenizer_json = file.read()

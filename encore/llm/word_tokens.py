@@ -20,12 +20,17 @@ _AS_CHARACTERS = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=Fals
 
 
 class WordTokens(dict):
-    """Maps a word in UTF-8 to its ids as little-endian 32-bit integers."""
+    """Maps a word in UTF-8 to its ids as little-endian 32-bit integers.
 
-    def __init__(self, tokenizer_json: str, remember: int = 600_000):
+    Words seen are kept in about ``remember`` bytes; beyond that, those not met for longest go.
+    """
+
+    def __init__(self, tokenizer_json: str, remember: int = 60 << 20):
         super().__init__()
         self.full = Tokenizer.from_str(tokenizer_json)
-        self.remember = remember
+        self.remember = remember // 2
+        self.used = 0
+        self.older: dict[bytes, bytes] = {}
 
     def _merge(self, piece: str) -> bytes:
         """Ids of one piece of letters or signs in lower case."""
@@ -34,19 +39,24 @@ class WordTokens(dict):
         return b"".join([t.id.to_bytes(4, "little") for t in self.full.model.tokenize(piece)])
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if len(self) >= self.remember:
+        found = self.older.get(word) or self._encode(word)
+        self.used += len(word) + len(found) + 150  # two objects and their place in the table
+        if self.used > self.remember:
+            self.older = dict(self)
             self.clear()
-        if text.isascii() and text.islower() and text.isalpha():
-            found = self._merge(text)
-        elif _PLAIN.fullmatch(text) and "<|" not in text:
-            pieces = _PIECES.findall(text.lower())
-            found = self._merge(pieces[0]) if len(pieces) == 1 else b"".join([self[p.encode()] for p in pieces])
-        else:
-            found = b"".join([i.to_bytes(4, "little") for i in self.full.encode(text, add_special_tokens=False).ids])
+            self.used = 0
         self[word] = found
         return found
 
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if text.isascii() and text.islower() and text.isalpha():
+            return self._merge(text)
+        if _PLAIN.fullmatch(text) and "<|" not in text:
+            pieces = _PIECES.findall(text.lower())
+            return self._merge(pieces[0]) if len(pieces) == 1 else b"".join([self[p.encode()] for p in pieces])
+        return b"".join([i.to_bytes(4, "little") for i in self.full.encode(text, add_special_tokens=False).ids])
+
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text, four bytes each."""
         if b"<|" not in text:  # marks of special tokens, which are written in one case only
