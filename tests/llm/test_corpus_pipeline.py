@@ -43,3 +43,20 @@ def test_only_rows_with_benchmark_passages_are_dropped(spark, texts, scratch):
     rows = [(None, texts[0]), (None, f"{texts[1]} {PASSAGE}"), (4, texts[2]), (4, f"{PASSAGE} {texts[3]}")]
     got = left(spark, corpus.drop_benchmark_passages, [(i, t, "en") for i, t in rows], scratch)
     assert got == sorted([(None, texts[0]), (4, texts[2])], key=str)
+
+
+def test_secrets_are_marked_whatever_the_other_columns(spark, texts):
+    key = "AKIA" + "Q7" * 9  # made up for the test
+    docs = spark.createDataFrame([(1, f"{texts[0]} {key} end"), (None, texts[1]), (3, None)], "doc_id long, text string")
+    docs = docs.selectExpr("*", "length(text) AS n_chars", "'a' AS id", "'b' AS spans", "'c' AS formats", "'d' AS strings", "'e' AS own_text")
+    got = sorted((tuple(r) for r in corpus.redact_secrets(spark, docs, "").collect()), key=str)
+    rest = ("a", "b", "c", "d", "e")
+    clean = f"{texts[0]} [secret] end"
+    assert got == sorted([(1, clean, len(clean), *rest), (None, texts[1], len(texts[1]), *rest), (3, None, None, *rest)], key=str)
+
+
+def test_all_stages_run_one_after_another(spark, texts, scratch):
+    rows = [(i, t, "en", "made up", len(t)) for i, t in enumerate([*texts, texts[0], "too short", f"{texts[1]} {PASSAGE}"])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert sorted({r.id for r in corpus.run(spark, scratch).collect()}) == list(range(8))
