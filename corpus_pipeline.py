@@ -57,9 +57,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark."""
-    rest = tuple(c for c in docs.columns if c != "doc_id")
-    clean = find_secrets(docs, keep=rest).withColumn("text", redact(F.col("text"), F.col("spans")))
-    return clean.withColumns({"doc_id": F.col("id"), "n_chars": F.length("text").cast("long")}).select(docs.columns)
+    # The columns travel as one, so that none can clash with those of the search.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    found = find_secrets(rows, keep=("document",)).select("document", redact(F.col("document.text"), F.col("spans")).alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return found.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
