@@ -28,9 +28,17 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def _matched(rows: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
+    """The numbered rows joined with row numbers, without their numbers.
+
+    The row numbers are stored first, so Spark knows their size and shuffles the texts only if they are too many to send.
+    """
+    return rows.join(stored(numbers, "row-numbers"), ROW, how).drop(ROW)
+
+
 def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
     """The numbered rows that are not among the ``id`` values of ``found``, without their numbers."""
-    return rows.join(found.select(F.col("id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    return _matched(rows, found.select(F.col("id").alias(ROW)), "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +53,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     groups = simhash_components(rows, id_col=ROW).select(F.col("id").alias(ROW), "component")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component").agg(F.min(place).alias("first"))
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").drop(ROW)
+    return _matched(rows, first.select(f"first.{ROW}"), "left_semi")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
