@@ -181,6 +181,7 @@ def pack_documents(
 
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = per_task.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    firsts = stored(firsts, "first-ranks")  # its size then tells Spark whether the pieces need a shuffle
     ranked = pieces.join(firsts, ["part", "length"]).select(
         "id", "piece", "start", "length", "crc32", "ids", (F.col("first") + F.col("nth")).alias("rank")
     )
