@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+START_OF_2024_MS = 1_704_067_200_000
 
 
 def _col(c: Column | str) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from encore.functions.keys import content_id
 from encore.functions.text import normal_form
-from encore.functions.time import utc_calendar
+from encore.functions.time import MS_PER_HOUR, utc_calendar
+from encore.operators.sequence import with_latest
 from encore.operators.star import (
     distinct_plays,
     filter_plays,
@@ -226,3 +227,18 @@ def songplays_enriched(facts: DataFrame, songs: DataFrame, artists: DataFrame, u
         "user_id", "first_name", "last_name", "gender", "level", "song_id", "song.title", F.col("song.year").alias("release_year"),
         "song.duration", "artist_id", "artist_name", "artist_location", "session_id", "location",
     )
+
+
+def songplays_level_as_of(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Every fact with the period of its listener's level that it falls in; nulls where there is none.
+
+    Periods of a listener follow one another without gaps, so the one that holds a play is the last to begin by then.
+    Periods that end when they begin hold nothing.
+    """
+    periods = history.where("valid_to IS NULL OR valid_to > valid_from").select(
+        "user_id", F.col("valid_from").alias("start_time"), F.col("level").alias("period_level"),
+        F.col("valid_from").alias("period_from"), F.col("valid_to").alias("period_to"),
+    )
+    plays = facts.select("songplay_id", "start_time", "user_id", "song_id", "artist_id", "level")
+    carry = ["period_level", "period_from", "period_to"]
+    return with_latest(plays, periods, "user_id", "start_time", carry, lambda t: F.floor(F.unix_millis(t) / MS_PER_HOUR))

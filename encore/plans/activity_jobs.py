@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import activity, star
+from encore.functions.time import START_OF_2024_MS
+from encore.operators import activity, propensity, star
 from encore.plans.star_jobs import DIM_TIME_SQL
 from encore.sources.tables import listen_events
 
@@ -317,3 +318,8 @@ def listener_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_per_day_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-derived sessions, listeners and plays per session by start day and first-play level."""
     return activity.sessions_per_day_by_level(_log(spark, data_dir))
+
+
+def upgrade_propensity(spark: SparkSession, data_dir: str, as_of_ms: int = START_OF_2024_MS, days: int = 21) -> DataFrame:
+    """Each free listener's chance, at the start of 2024, of paying within three weeks, and whether they did."""
+    return propensity.upgrade_propensity(listen_events(spark, data_dir), as_of_ms, days)

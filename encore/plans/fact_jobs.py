@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import activity, facts, star
+from encore.functions.time import START_OF_2024_MS
+from encore.operators import activity, facts, recommend, star
 from encore.operators.catalog import artist_canonical
-from encore.plans.activity_jobs import USER_LATEST_LEVEL_SQL
+from encore.plans.activity_jobs import USER_LATEST_LEVEL_SQL, USER_LEVEL_HISTORY_SQL
 from encore.plans.catalog_jobs import ARTIST_CANONICAL_SQL
 from encore.plans.star_jobs import _DISTINCT_PLAYS, _START, DIM_SONGS_SQL, DIM_USERS_SQL, FACT_SONGPLAYS_SQL
 from encore.sources.tables import catalog_records, listen_events
@@ -195,3 +196,21 @@ def songplays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.songplays_enriched(
         star.fact_songplays(log, catalog), star.dim_songs(catalog), artist_canonical(catalog), activity.user_latest_level(log)
     )
+
+
+def song_recommendations(spark: SparkSession, data_dir: str, as_of_ms: int = START_OF_2024_MS, k: int = 10) -> DataFrame:
+    """Ten songs for each listener that they hadn't played by the start of 2024, and whether they did later."""
+    return recommend.song_recommendations(_facts(spark, data_dir), as_of_ms, k)
+
+
+SONGPLAYS_LEVEL_AS_OF_SQL = f"""
+SELECT f.songplay_id, f.start_time, f.user_id, f.song_id, f.artist_id, f.level, h.level AS period_level,
+       h.valid_from AS period_from, h.valid_to AS period_to
+FROM {_FACT} f LEFT JOIN ({USER_LEVEL_HISTORY_SQL}) h
+  ON f.user_id = h.user_id AND h.valid_from <= f.start_time AND (h.valid_to IS NULL OR h.valid_to > f.start_time)
+"""
+
+
+def songplays_level_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every song-play fact with the subscription period of its listener that it falls in."""
+    return facts.songplays_level_as_of(_facts(spark, data_dir), activity.user_level_history(listen_events(spark, data_dir)))

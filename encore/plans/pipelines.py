@@ -47,7 +47,7 @@ def table_counts(spark: SparkSession, root: str, tables: Iterable[str]) -> DataF
 
 def write_catalog_tables(catalog: DataFrame, root: str, **kwargs) -> None:
     """Write the songs (partitioned by year, artist_id) and artists tables under ``root``."""
-    write_star_table(star.dim_songs(catalog), root, "songs", **kwargs)
+    write_star_table(star.dim_songs(catalog), root, "songs", folder_rows=catalog, **kwargs)
     write_star_table(star.dim_artists(catalog), root, "artists", **kwargs)
 
 

@@ -11,7 +11,7 @@ job; the reader's ``mode`` is exposed for callers that prefer to fail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.schemas import CATALOG_FIELDS, LOG_FIELDS
@@ -22,6 +22,16 @@ CATALOG_TREE = "song_data/*/*/*/*.json"
 LOG_LAYOUTS = {"flat": "log_data/*.json", "nested": "log_data/*/*/*.json", "any": "log_data/{*,*/*/*}.json"}
 
 
+def _path_from(folder: str, path: Column | None = None) -> Column:
+    """The path of the file a row came from, from the last ``folder`` on, as the file is named.
+
+    Spark gives paths as URIs, in which spaces and percent signs are escaped; a plus sign stands for itself there.
+    """
+    path = F.col("_metadata.file_path") if path is None else path
+    own = F.regexp_extract(path, rf"^(?:.*/)?({folder}/.*)$", 1)
+    return F.url_decode(F.replace(own, F.lit("+"), F.lit("%2B")))
+
+
 def read_catalog_files(spark: SparkSession, root: str, mode: str = "PERMISSIVE", multi_line: bool = False) -> DataFrame:
     """Every ``song_data/*/*/*/*.json`` file under ``root`` as a typed catalog row with its track id."""
     df = (
@@ -30,7 +40,7 @@ def read_catalog_files(spark: SparkSession, root: str, mode: str = "PERMISSIVE",
         .option("multiLine", str(multi_line).lower())
         .json(join_path(root, CATALOG_TREE))
     )
-    return df.select(track_id_from_path(F.col("_metadata.file_path")).alias("track_id"), *CATALOG_FIELDS.fieldNames())
+    return df.select(track_id_from_path(_path_from("song_data")).alias("track_id"), *CATALOG_FIELDS.fieldNames())
 
 
 def read_log_files(
@@ -53,13 +63,7 @@ def read_log_files(
     df = reader.json(join_path(root, pattern or LOG_LAYOUTS[layout]))
     if "log_file" in df.columns:  # already named by a log_file=... folder
         return df
-    log_file = F.regexp_extract(F.col("_metadata.file_path"), r"(log_data/.*)$", 1)
-    return df.select(*df.columns, log_file.alias("log_file"))
-
-
-def _path_from(folder: str):
-    """The path of the file a row came from, from ``folder`` on."""
-    return F.regexp_extract(F.col("_metadata.file_path"), rf"({folder}/.*)$", 1)
+    return df.select(*df.columns, _path_from("log_data").alias("log_file"))
 
 
 def read_catalog_bodies(spark: SparkSession, root: str) -> DataFrame:
@@ -75,10 +79,12 @@ def read_log_lines(spark: SparkSession, root: str, layout: str = "flat") -> Data
 
 
 def list_files(spark: SparkSession, root: str, tree: str) -> DataFrame:
-    """(file): the paths of the files that match ``tree`` under ``root``, from Spark's own listing of them.
+    """(file): the paths of the files that match ``tree`` under ``root``, empty ones included.
 
-    Scans leave empty files out, so they can't give this list.
+    Scans leave empty files out, so they can't give this list.  It is taken from Spark's own listing and stays in the JVM
+    that planned the scan: Python holds no file names.
     """
-    folder = tree.split("/")[0] + "/"
-    names = {folder + path.partition(f"/{folder}")[2] for path in spark.read.text(join_path(root, tree)).inputFiles()}
-    return spark.createDataFrame([(name,) for name in sorted(names)], "file string")
+    found = spark.read.text(join_path(root, tree))._jdf.inputFiles()
+    functions = spark._jvm.org.apache.spark.sql.functions
+    names = spark.range(1)._jdf.withColumn("path", functions.explode(functions.lit(found)))
+    return DataFrame(names, spark).select(_path_from(tree.split("/")[0], F.col("path")).alias("file")).distinct()

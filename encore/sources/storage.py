@@ -9,8 +9,10 @@ which leaves no data file behind, still reads back with its columns.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +56,8 @@ def write_table(
     compression: str = "gzip",
     dynamic: bool = False,
     folder_tasks: int | None = None,
+    folder_rows: DataFrame | None = None,
+    split_rows: int = 100_000,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned into ``col=value`` folders.
 
@@ -67,11 +71,14 @@ def write_table(
     ones.  Size-based merging cannot see that a table of small rows may spread
     over very many folders (one file each); for such tables ``folder_tasks``
     instead hashes the folders over that many tasks, so the file writes run in
-    parallel.
+    parallel.  A folder with more than an even share of the rows, and more than
+    ``split_rows``, is dealt over several tasks.  ``folder_rows`` may name a
+    table with the same folders that is cheaper to count than ``df``.
     """
     parts = list(partition_by)
     if parts and folder_tasks:
-        df = df.repartition(folder_tasks, *parts)
+        ways = _heavy_folders(df if folder_rows is None else folder_rows, parts, folder_tasks, split_rows)
+        df = df.repartition(folder_tasks, *parts, F.pmod(F.xxhash64(*df.columns), ways))
     elif parts:
         df = df.hint("rebalance", *parts)
     writer = (
@@ -84,6 +91,20 @@ def write_table(
     writer.parquet(path)
 
 
+def _heavy_folders(rows: DataFrame, parts: list[str], tasks: int, split_rows: int) -> Column:
+    """Over how many tasks to deal a row's folder: 1 but for those with more rows than one task should write.
+
+    Such folders hold more than one ``tasks``-th of all rows, so fewer than ``tasks`` of them reach the driver.
+    """
+    counts = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("n"))
+    share = F.greatest(counts.agg(F.sum("n")).scalar() / F.lit(tasks), F.lit(split_rows))
+    heavy = counts.withColumn("ways", F.ceil(F.col("n") / share).cast("int")).where("ways > 1").collect()
+    ways = F.lit(1)
+    for folder in heavy:
+        ways = F.when(reduce(and_, [F.col(p).eqNullSafe(F.lit(folder[p])) for p in parts]), folder.ways).otherwise(ways)
+    return ways
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table root, recovering partition columns from folder names."""
     reader = spark.read

@@ -24,6 +24,7 @@ CASES = [
     (FJ.match_title_and_artist, FJ.MATCH_TITLE_AND_ARTIST_SQL, ("songplay_id",)),
     (FJ.songplay_stable_id, FJ.SONGPLAY_STABLE_ID_SQL, ("songplay_id",)),
     (FJ.length_duration_mismatch, FJ.LENGTH_DURATION_MISMATCH_SQL, ()),
+    (FJ.songplays_level_as_of, FJ.SONGPLAYS_LEVEL_AS_OF_SQL, ("songplay_id",)),
     (FJ.approx_top_songs, FJ.APPROX_TOP_SONGS_SQL, ()),
 ]
 

@@ -10,7 +10,9 @@ import os
 
 from encore.operators.delivery import merge_catalog, tag_catalog_delivery
 from encore.sources import raw_json
+from encore.plans.delivery_jobs import delivered_files_report
 from encore.sources.json_files import read_catalog_files, read_log_files
+from encore.sources.storage import write_table
 from tests.rows import catalog_rows
 
 
@@ -133,3 +135,32 @@ def test_every_delivered_line_is_a_record_or_quarantined(spark, odd):
     assert D.log_delivery_records(spark, odd).count() + D.quarantine_log_lines(spark, odd).count() == log_json(spark, odd).count()
     aside = D.catalog_delivery_quarantine(spark, odd)
     assert aside.count() == aside.select("file_path", "body").distinct().count() > 0
+
+
+def test_paths_are_those_of_the_files(spark, scratch):
+    # Made-up files whose names hold signs that are escaped in URIs, and empty ones.
+    catalog = ["song_data/A/B/C/a b.json", "song_data/A/B/C/50%25 ü+x.json", "song_data/A/B/C/empty c.json"]
+    log = ["log_data/2023/11/day one.json", "log_data/none yet.json"]
+    for path in catalog[:2] + log[:1]:
+        _write(f"{scratch}/song_data of/{path}", '{"title": "x", "userId": "1"}')
+    for path in catalog[2:] + log[1:]:
+        _write(f"{scratch}/song_data of/{path}", "")
+    root = f"{scratch}/song_data of"
+    found = {(r.source, r.file): (r.records, r.unreadable) for r in delivered_files_report(spark, root, root).collect()}
+    assert found == {
+        **{("catalog", p): (1, 0) for p in catalog[:2]}, ("catalog", catalog[2]): (0, 0), ("log", log[0]): (1, 0), ("log", log[1]): (0, 0),
+    }
+    assert {r.track_id for r in read_catalog_files(spark, root).collect()} == {"a b", "50%25 ü+x"}
+    assert {r.log_file for r in read_log_files(spark, root, "any").collect()} == {log[0]}
+
+
+def test_a_heavy_folder_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(4000).selectExpr("id", "if(id < 3000, NULL, 'AR' || id % 50) AS artist_id", "if(id < 3000, 0, 1990) AS year")
+    write_table(rows, f"{scratch}/songs", ["year", "artist_id"], folder_tasks=16, split_rows=100)
+
+    def files(folder: str) -> int:
+        return sum(name.endswith(".parquet") for name in os.listdir(f"{scratch}/songs/{folder}"))
+
+    assert files("year=0/artist_id=__HIVE_DEFAULT_PARTITION__") > 4
+    assert files("year=1990/artist_id=AR7") == 1
+    assert spark.read.parquet(f"{scratch}/songs").count() == 4000
