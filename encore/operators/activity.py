@@ -313,12 +313,13 @@ def gap_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     start a session) cannot be split between sessions; at equal times 'paid'
     is taken as the level.
     """
-    plays = (
-        listener_plays(log)
-        .distinct()
-        .groupBy("userId", "ts")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("level").alias("level"))
-    )
+    return sessions_of(listener_plays(log).distinct(), gap_ms)
+
+
+def sessions_of(plays: DataFrame, gap_ms: int) -> DataFrame:
+    """The sessions of ``gap_sessions`` from plays that are already told apart; ``level`` may be missing."""
+    level = F.max("level") if "level" in plays.columns else F.lit(None).cast("string")
+    plays = plays.groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"), level.alias("level"))
     bucket = time_bucket()
     numbered = sequence.scan_sequence(
         plays, ["userId"], ["ts"], ["ts"], bucket,

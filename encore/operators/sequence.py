@@ -159,22 +159,21 @@ def with_latest(
     ``events`` has the columns ``key``, ``time`` and ``carry``, with at most one event per key and time; no two of these
     names may be columns of ``rows`` but ``key`` and ``time``.  Rows and events are ordered together within each key and
     bucket; an event from an earlier bucket comes from the summary of one row per key and bucket.  Rows without key or time
-    get nulls and take no part.
+    get nulls.
     """
-    event = F.struct(time, *carry)
+    event, row = F.struct(time, *carry), F.struct(*rows.columns)
     known = F.col(key).isNotNull() & F.col(time).isNotNull()
-    both = (
-        rows.where(known).select(key, time, F.struct(*rows.columns).alias("__row"), F.lit(None).cast(events.select(event).schema[0].dataType).alias("__event"))
-        .unionByName(events.where(known).select(key, time, F.lit(None).cast(rows.select(F.struct(*rows.columns)).schema[0].dataType).alias("__row"), event.alias("__event")))
-        .withColumn("__bucket", bucket(F.col(time)))
+    no_event, no_row = (F.lit(None).cast(df.select(value).schema[0].dataType) for df, value in ((events, event), (rows, row)))
+    both = rows.select(key, time, row.alias("__row"), no_event.alias("__event")).unionByName(
+        events.where(known).select(key, time, no_row.alias("__row"), event.alias("__event"))
     )
+    # Rows that no event can meet are dealt out by hash.
+    both = both.withColumn("__bucket", F.when(known, bucket(F.col(time))).otherwise(F.pmod(F.xxhash64("__row"), F.lit(1000))))
     parts = [key, "__bucket"]
     so_far = Window.partitionBy(*parts).orderBy(time, F.col("__event").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     near = both.withColumn("__near", F.last("__event", ignorenulls=True).over(so_far)).where("__row IS NOT NULL")
     before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = both.groupBy(*parts).agg(F.max("__event").alias("__latest"))
+    summary = both.where(known).groupBy(*parts).agg(F.max("__event").alias("__latest"))
     summary = summary.select(*parts, F.last("__latest", ignorenulls=True).over(before).alias("__carried"))
-    found = near.join(summary, parts).withColumn("__found", F.coalesce("__near", "__carried"))
-    found = found.select("__row.*", *[F.col(f"__found.{c}").alias(c) for c in carry])
-    none = [F.lit(None).cast(events.schema[c].dataType).alias(c) for c in carry]
-    return found.unionByName(rows.where(~known).select("*", *none))
+    found = near.join(summary, parts, "left").withColumn("__found", F.when(known, F.coalesce("__near", "__carried")))
+    return found.select("__row.*", *[F.col(f"__found.{c}").alias(c) for c in carry])

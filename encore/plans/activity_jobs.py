@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.time import START_OF_2024_MS
-from encore.operators import activity, propensity, star
+from encore.operators import activity, funnel, propensity, song_sequences, star
+from encore.plans import listener_summaries
 from encore.plans.star_jobs import DIM_TIME_SQL
+from encore.sources.storage import fresh_dir
 from encore.sources.tables import listen_events
 
 _PLAYS = "(SELECT * FROM listen_events WHERE page = 'NextSong')"
@@ -323,3 +325,34 @@ def sessions_per_day_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def upgrade_propensity(spark: SparkSession, data_dir: str, as_of_ms: int = START_OF_2024_MS, days: int = 21) -> DataFrame:
     """Each free listener's chance, at the start of 2024, of paying within three weeks, and whether they did."""
     return propensity.upgrade_propensity(listen_events(spark, data_dir), as_of_ms, days)
+
+
+UPGRADE_FUNNEL_SQL = f"""
+WITH e AS (SELECT DISTINCT userId AS u, ts, page, level FROM listen_events WHERE userId <> '' AND ts IS NOT NULL),
+a AS (SELECT DISTINCT u, ts AS t1 FROM e WHERE page = 'Roll Advert' AND level = 'free'),
+b AS (SELECT a.*, (SELECT min(ts) FROM e WHERE e.u = a.u AND page = 'Upgrade' AND ts > t1) AS t2 FROM a),
+c AS (SELECT b.*, (SELECT min(ts) FROM e WHERE e.u = b.u AND page = 'Submit Upgrade' AND ts > t2) AS t3 FROM b),
+d AS (SELECT c.*, (SELECT min(ts) FROM e WHERE e.u = c.u AND level = 'paid' AND ts > t3) AS t4 FROM c),
+r AS (SELECT u, t1, CASE WHEN t2 <= t1 + 1814400000 THEN t2 END AS t2, CASE WHEN t3 <= t1 + 1814400000 THEN t3 END AS t3,
+             CASE WHEN t4 <= t1 + 1814400000 THEN t4 END AS t4 FROM d)
+SELECT u AS user_id, CAST(1 + (t2 IS NOT NULL)::INT + (t3 IS NOT NULL)::INT + (t4 IS NOT NULL)::INT AS INTEGER) AS steps,
+       {_TS.format('t1')} AS advert_at, {_TS.format('t2')} AS upgrade_page_at, {_TS.format('t3')} AS submitted_at, {_TS.format('t4')} AS paid_at
+FROM r QUALIFY row_number() OVER (PARTITION BY u ORDER BY steps DESC, t1) = 1
+"""
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str, days: int = 21) -> DataFrame:
+    """How far each free listener got from an advert to paying within three weeks."""
+    return funnel.upgrade_funnel(listen_events(spark, data_dir), days)
+
+
+def frequent_song_sequences(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
+    """Song sequences, of any length, that one in 500 sessions plays in this order."""
+    return song_sequences.frequent_song_sequences(listen_events(spark, data_dir), one_in)
+
+
+def listeners_any_period(spark: SparkSession, data_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Store the log's daily summaries, then answer the plays and distinct listeners of ranges of days from them."""
+    root = fresh_dir(spark, "listener-summaries")
+    listener_summaries.add_summaries(listen_events(spark, data_dir), root)
+    return listener_summaries.listeners_in_periods(spark, root, periods)

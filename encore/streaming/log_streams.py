@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.time import epoch_millis_to_timestamp, utc_calendar
-from encore.operators.activity import has_listener, latest_order_struct
+from encore.functions.time import MS_PER_DAY, date_from_log_file, epoch_millis_to_timestamp, utc_calendar
+from encore.operators.activity import SESSION_GAP_MS, has_listener, latest_order_struct, listener_plays, sessions_of
 from encore.operators.star import hot_titles, is_play, match_titles, songplay_columns, time_columns
 from encore.schemas import LISTEN_EVENTS, PLAY_KEY, SONGPLAYS, TIME
 from encore.sources.raw_json import parse_log_lines, with_quarantine_reason
@@ -213,6 +213,74 @@ def run_log_to_star(stream: DataFrame, catalog: DataFrame, out_root: str, checkp
     return read_batches(spark, join_path(out_root, "songplays"), SONGPLAYS, ["year", "month"]).drop("batch")
 
 
+SESSIONS = T.StructType(
+    [
+        T.StructField("userId", T.StringType()),
+        T.StructField("start_ts", T.LongType()),
+        T.StructField("end_ts", T.LongType()),
+        T.StructField("plays", T.LongType()),
+    ]
+)
+OPEN_PLAYS = T.StructType(
+    [
+        T.StructField("userId", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("digest", T.StringType()),
+        T.StructField("newest", T.DateType()),
+    ]
+)
+
+
+def run_gap_sessions(
+    stream: DataFrame, out_root: str, checkpoint: str, days_late: int = 3, gap_ms: int = SESSION_GAP_MS
+) -> DataFrame:
+    """Keep every listener's sessions up to date while daily log files arrive in order; returns all sessions.
+
+    A file may bring plays of up to ``days_late`` days before its own day.  Each batch joins its plays with those of the
+    sessions that were still open and finds the sessions anew.  A session that no play of a later file can reach is written
+    to ``closed`` and its plays are forgotten; the other plays become the next state, ``open``.  Both belong to their
+    batch, and a batch reads only the state of the one before it, so a batch that runs again after a stop gives the same.
+    """
+    spark = stream.sparkSession
+    closed_root, open_root = join_path(out_root, "closed"), join_path(out_root, "open")
+    ensure_table(spark, closed_root, SESSIONS)
+    ensure_table(spark, open_root, OPEN_PLAYS)
+
+    def open_plays(batch_id: int | None = None) -> DataFrame:
+        """The plays that a batch, by default the last, left open, each with the newest file's day."""
+        rows = read_batches(spark, open_root, OPEN_PLAYS)
+        last = rows.agg(F.max("batch")).first()[0] if batch_id is None else batch_id
+        return rows.where(F.col("batch") == F.lit(last)).drop("batch")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = open_plays(batch_id - 1)
+        new = listener_plays(batch).select("userId", "ts", F.sha2(F.to_json(F.struct(*batch.columns)), 256).alias("digest"))
+        newest = batch.agg(F.max(date_from_log_file("log_file"))).first()[0]
+        known = before.agg(F.max("newest")).first()[0]
+        newest = max((d for d in (newest, known) if d), default=None)
+        plays = before.where("userId IS NOT NULL").drop("newest").unionByName(new).distinct().persist()
+        try:
+            # Later files bring plays from this time on; a play within the gap after a session's end still joins it.
+            earliest = (F.unix_date(F.lit(newest)).cast("long") - days_late) * MS_PER_DAY if newest else F.lit(None)
+            sessions = sessions_of(plays, gap_ms)
+            is_open = F.coalesce(F.col("end_ts") + gap_ms >= earliest, F.lit(True))
+            write_batch(sessions.where(~is_open).select(*SESSIONS.fieldNames()), closed_root, batch_id)
+            still = sessions.where(is_open).select("userId", "start_ts", "end_ts")
+            left = plays.join(still, "userId").where("ts BETWEEN start_ts AND end_ts").select("userId", "ts", "digest")
+            mark = spark.createDataFrame([(None, None, None)], T.StructType(OPEN_PLAYS.fields[:3]))  # keeps the day without plays
+            write_batch(left.unionByName(mark).withColumn("newest", F.lit(newest).cast("date")), open_root, batch_id)
+        finally:
+            plays.unpersist()
+
+    _run(stream.writeStream.foreachBatch(sink), checkpoint)
+    last = sessions_of(open_plays().where("userId IS NOT NULL"), gap_ms).select(*SESSIONS.fieldNames())
+    found = read_batches(spark, closed_root, SESSIONS).drop("batch").unionByName(last)
+    return found.select(
+        F.col("userId").alias("user_id"), epoch_millis_to_timestamp("start_ts").alias("started"),
+        epoch_millis_to_timestamp("end_ts").alias("ended"), "plays",
+    )
+
+
 LINE_KEYS = T.StructType(RAW_LINES.fields[:2])
 FILE_STATS = T.StructType(
     [

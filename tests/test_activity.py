@@ -29,6 +29,7 @@ CASES = [
     (J.back_to_back_repeats, J.BACK_TO_BACK_REPEATS_SQL),
     (J.registration_cohort_activity, J.REGISTRATION_COHORT_ACTIVITY_SQL),
     (J.listener_retention_weekly, J.LISTENER_RETENTION_WEEKLY_SQL),
+    (J.upgrade_funnel, J.UPGRADE_FUNNEL_SQL),
     (J.sessions_per_day_by_level, J.SESSIONS_PER_DAY_BY_LEVEL_SQL),
 ]
 

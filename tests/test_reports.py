@@ -46,3 +46,8 @@ def test_matches_sql(spark, request, folder, job, sql, ignore):
 def test_matches_sql_in_order(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), sql, data_dir, ordered=True)
+
+
+def test_facts_with_periods_keep_their_ids_apart(spark, odd):
+    found = FJ.songplays_level_as_of(spark, odd)
+    assert found.select("songplay_id").distinct().count() == found.count()

@@ -150,3 +150,31 @@ def test_a_file_listed_again_adds_only_new_lines(spark, scratch):
     assert sorted(tuple(r) for r in files.collect()) == [("a", 4, 1, 3, 3), ("b", 1, 0, 1, 1)]
     assert spark.read.parquet(os.path.join(star_root, "songplays")).count() == 3
     assert spark.read.parquet(os.path.join(star_root, "time")).count() == 4
+
+
+def test_sessions_survive_restarts_and_late_plays(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    minute, start = 60_000, BASE - BASE % DAY
+    at = lambda day, minutes: {"ts": start + day * DAY + minutes * minute, "userId": "1"}
+    days = [  # made-up plays; later files bring late ones that join, lengthen or repeat sessions
+        [at(0, 0), at(0, 10), at(0, 70), {**at(0, 1439), "userId": "2"}],
+        [at(0, 40), at(1, 5), {**at(1, 1), "userId": "2"}, at(0, 40), {"ts": None, "userId": "3"}, {**at(1, 7), "userId": ""}],
+        [{**at(2, 0), "page": "Home"}],
+        [at(0, 1000), at(3, 0), at(3, 30), at(1, 36)],
+        [at(1, 35), at(4, 0)],
+        [at(5, 0), at(5, 31)],
+    ]
+    rows = log_rows(spark, *[{**r, "log_file": f"log_data/2023/11/2023-11-{14 + d:02d}-events.json"} for d, day in enumerate(days) for r in day])
+    want = sorted((r.user_id, r.started, r.ended, r.plays) for r in activity.sessionize_by_gap(rows).collect())
+    assert len(want) == 8
+    for stops in ([6], [1, 2, 3, 4, 5, 6]):
+        landing, out, cp = (os.path.join(scratch, f"{name}{len(stops)}") for name in ("landing", "out", "cp"))
+        done = 0
+        for stop in stops:
+            for day in range(done, stop):
+                _deliver(spark, landing, day, days[day], day)
+            done = stop
+            found = LS.run_gap_sessions(LS.read_log_stream(spark, landing, 2), out, cp)
+        assert sorted(tuple(r) for r in found.collect()) == want
+    closed = spark.read.parquet(os.path.join(out, "closed")).count()
+    assert closed == 4  # plays of the last three days can still change
