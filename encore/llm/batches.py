@@ -22,10 +22,12 @@ def small_batches(spark: SparkSession) -> None:
     """Have the session send Python workers at most 8 MB or 2000 rows at a time, but for rows that are larger.
 
     Spark's own limit is a number of rows; with whole texts in them, batches of that size take much of a worker's memory,
-    in Spark and in Python.
+    in Spark and in Python.  A session that sends less already stays as it is.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
+    for name, most in (("maxRecordsPerBatch", ROWS_PER_BATCH), ("maxBytesPerBatch", BYTES_PER_BATCH)):
+        now = spark.conf.get(f"spark.sql.execution.arrow.{name}", None)
+        if not (now and now.isdigit() and 0 < int(now) <= most):
+            spark.conf.set(f"spark.sql.execution.arrow.{name}", most)
 
 
 def steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -221,6 +221,19 @@ def _compare_common(segments: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _with_unique_ids(docs: DataFrame) -> DataFrame:
+    """(id, name, text): the rows with an id of their own, in the order of ``name``, those without a name last.
+
+    Names that are all there and all different serve as they are; otherwise the rows are sorted and numbered.
+    """
+    clash = docs.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR name IS NULL")
+    if clash.isEmpty():
+        return docs.select(F.col("name").alias("id"), "name", "text")
+    order = [F.col("name").isNull(), F.col("name"), F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.select(F.monotonically_increasing_id().alias("id"), "name", "text"), "numbered-texts")
+
+
 def find_repeats(
     docs: DataFrame, *, length: int = 100, most_texts: int = _MOST_TEXTS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -228,13 +241,16 @@ def find_repeats(
 
     A byte is repeated if a string of ``length`` bytes around it, within its text, also starts earlier: in a row with a
     smaller id or before it in the same text.  Rows without an id come last.  Null texts are empty; texts shorter than
-    ``length`` have no repeats.  Rows are told apart by id: equal rows are judged as one, and if different texts share an id,
-    a span found in one of them is taken from all.
+    ``length`` have no repeats.  Rows that share an id, or have none, are texts of their own, in any order.  Lengths are from
+    33 to 112 bytes.
 
     Anchors with more than ``most_texts`` different surroundings aren't compared in one task but string by string, by hash,
     with the same result but several times the data to shuffle.
     """
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), text_bytes(text_col).alias("text"))
+    if not 33 <= length <= 112:
+        raise ValueError("repeats are found for lengths from 33 to 112 bytes")
+    named = _with_unique_ids(docs.select(F.col(id_col).cast("long").alias("name"), text_bytes(text_col).alias("text")))
+    rows = named.select("id", "text")
     sorted_out = stored(_sort_out(_all_anchors(rows, length)), "repeated-anchors")
     start, width = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255)) + length
     places = sorted_out.select("gram", "id", "again", start.alias("start"), width.alias("width"), F.col("place").bitwiseAND(F.lit(255)).alias("offset"))
@@ -255,7 +271,7 @@ def find_repeats(
     spans = places.where("again").select("id", "start", (F.col("start") + F.col("width")).alias("stop"))
     spans = spans.unionByName(compared)
     gathered = spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return rows.join(gathered, "id", "left").select(F.nullif("id", F.lit(_NO_ID)).alias("id"), "text", "spans")
+    return named.join(gathered, "id", "left").select(F.col("name").alias("id"), "text", "spans")
 
 
 def drop_repeats(found: DataFrame) -> DataFrame:

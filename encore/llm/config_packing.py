@@ -2,9 +2,9 @@
 
 Only the histogram of piece lengths reaches the driver, at most one number per possible length.  The program's columns
 are patterns of lengths that fit one sequence; its prices are kept by multiplicative weights, and a knapsack over the
-sequence's tokens finds the pattern worth most at those prices.  Patterns that fill a sequence exactly are rounded to
-whole uses, the remaining pieces go longest first into the best fitting space, and every pattern is used as often as
-its lengths allow, so the work depends on the number of different lengths and not on the number of documents.
+sequence's tokens finds the pattern worth most at those prices.  Patterns are rounded to whole uses and the remaining pieces
+go longest first into the best fitting space, so the work depends on the number of different lengths and not on the number
+of documents.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def _tokens(tokenizer_json: str) -> WordTokens:
     return WordTokens(tokenizer_json)
 
 
-def _best_pattern(lengths: list[int], values: list[float], capacity: int) -> list[int]:
-    """The lengths, each used at most once, with the greatest total value that fit the capacity."""
+def _best_items(lengths: list[int], values: list[float], capacity: int) -> list[int]:
+    """The items, by number, with the greatest total value whose lengths fit the capacity."""
     best = np.zeros(capacity + 1)
     taken = np.zeros((len(lengths), capacity + 1), bool)
     for i, (length, value) in enumerate(zip(lengths, values)):
@@ -47,7 +47,7 @@ def _best_pattern(lengths: list[int], values: list[float], capacity: int) -> lis
     pattern, room = [], capacity
     for i in range(len(lengths) - 1, -1, -1):
         if taken[i, room]:
-            pattern.append(lengths[i])
+            pattern.append(i)
             room -= lengths[i]
     return pattern
 
@@ -67,8 +67,8 @@ def _priced_patterns(counts: np.ndarray, rounds: int, classes: int = 128) -> Ite
         order = np.lexsort((-weights[lengths], group))
         offered = lengths[order[np.flatnonzero(np.diff(group[order], prepend=-1))]]
         offered = np.concatenate([offered, offered[(counts[offered] > 1) & (offered <= capacity // 2)]])
-        pattern = _best_pattern(offered.tolist(), (offered * weights[offered]).tolist(), capacity)
-        used, uses = np.unique(pattern, return_counts=True)
+        pattern = _best_items(offered.tolist(), (offered * weights[offered]).tolist(), capacity)
+        used, uses = np.unique(offered[pattern], return_counts=True)
         times = int((counts[used] // uses).min())
         weights[used] *= np.exp(-uses * times / counts[used])
         yield used, uses, times
@@ -92,32 +92,88 @@ def _best_fit(left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         yield used, each, times
 
 
-def plan_sequences(counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+def _fractional_uses(counts: np.ndarray, rounds: int = 3000, step: float = 0.05) -> dict[tuple[int, ...], float]:
+    """A fractional solution of the configuration program for few different lengths: how often to use each pattern.
+
+    Lengths that the patterns found so far cover least cost most.  The sum of all rounds' patterns, scaled so that it covers
+    every length, approaches the least number of sequences.
+    """
+    capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
+    offered = []  # each length 1, 2, 4 ... times, so that a pattern can hold any number of it
+    for length in lengths.tolist():
+        most, times = min(capacity // length, int(counts[length])), 1
+        while most > 0:
+            offered.append((length, min(times, most)))
+            most, times = most - times, 2 * times
+    sizes = [length * times for length, times in offered]
+    at = np.searchsorted(lengths, [length for length, _ in offered])
+    repeats = np.array([times for _, times in offered])
+    logs, covered, uses = np.zeros(len(lengths)), np.zeros(len(lengths)), defaultdict(float)
+    for _ in range(rounds):
+        prices = np.exp(logs - logs.max()) / counts[lengths]
+        chosen = _best_items(sizes, (prices[at] * repeats).tolist(), capacity)
+        pattern = np.bincount(at[chosen], repeats[chosen], len(lengths)).astype(np.int64)
+        held = np.flatnonzero(pattern)
+        times = (counts[lengths[held]] / pattern[held]).min()
+        share = pattern * times / counts[lengths]
+        logs, covered = logs - step * share, covered + share
+        uses[tuple(pattern.tolist())] += times
+    return {pattern: times / covered.min() for pattern, times in uses.items()}
+
+
+def _rounded(counts: np.ndarray, uses: dict[tuple[int, ...], float]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Patterns used as often as said, rounded down, and then again while their pieces last, the fullest first."""
+    lengths, left = np.flatnonzero(counts), counts.copy()
+    fullest = sorted(uses, key=lambda pattern: -int(np.dot(pattern, lengths)))
+    for rounding in (True, False):
+        for pattern in fullest:
+            each = np.array(pattern)
+            held = np.flatnonzero(each)
+            times = int((left[lengths[held]] // each[held]).min())
+            if rounding:
+                times = min(times, int(uses[pattern] + 1e-6))
+            if times:
+                left[lengths[held]] -= each[held] * times
+                yield lengths[held], each[held], times
+
+
+def plan_sequences(counts: np.ndarray, rounds: int = ROUNDS, few: int = 64) -> np.ndarray:
     """Places for all pieces of a length histogram (``counts[length]``, up to the capacity).
 
     Rows (length, first rank, uses, first sequence, offset): of the pieces of one length, numbered from 0, those from
     ``first rank`` on go ``uses`` at a time into one sequence after another, starting at ``offset``.
+
+    With many different lengths, patterns that fill a sequence exactly are easy to find and used as often as their pieces
+    last.  With up to ``few`` there may be none, so the program is also solved for them and its solution rounded; of
+    all plans the one with fewest sequences counts.
     """
     counts = counts.astype(np.int64)
-    left, places, ranks, sequence = counts.copy(), [], np.zeros(len(counts), np.int64), 0
-
-    def place(used, uses, times):
-        nonlocal sequence
+    full = [p for p in _priced_patterns(counts, rounds) if (p[0] * p[1]).sum() == len(counts) - 1]
+    plans = [_completed(counts, full)]
+    if 0 < np.count_nonzero(counts) <= few:
+        uses = _fractional_uses(counts)
+        plans += [_completed(counts, _rounded(counts, uses)), _completed(counts, _rounded(counts, dict.fromkeys(uses, 0.0)))]
+    plan = min(plans, key=lambda patterns: sum(times for *_, times in patterns))
+
+    places, ranks, sequence = [], np.zeros(len(counts), np.int64), 0
+    for used, uses, times in plan:
         offset = 0
         for length, each in zip(used.tolist(), uses.tolist()):
             places.append((length, int(ranks[length]), each, sequence, offset))
             ranks[length] += each * times
             offset += each * length
         sequence += times
+    return np.array(sorted(places), np.int64).reshape(-1, 5)
 
-    for used, uses, times in _priced_patterns(counts, rounds):
-        times = min(times, int((left[used] // uses).min()))
-        if times and (used * uses).sum() == len(counts) - 1:
+
+def _completed(counts: np.ndarray, patterns: list) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """The patterns, each used as often as said and as its pieces last, and best fit for all other pieces."""
+    left, out = counts.copy(), []
+    for used, uses, times in patterns:
+        if times := min(times, int((left[used] // uses).min())):
             left[used] -= uses * times
-            place(used, uses, times)
-    for pattern in _best_fit(left):
-        place(*pattern)
-    return np.array(sorted(places), np.int64).reshape(-1, 5)
+            out.append((used, uses, times))
+    return out + list(_best_fit(left))
 
 
 def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool) -> DataFrame:

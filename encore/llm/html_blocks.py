@@ -8,6 +8,7 @@ a small table of labelled blocks, which callers may replace by their own.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -83,6 +84,12 @@ LABELLED_PAGES = [
         (1, "<ol><li>Two cups of barley</li>"), (1, "<li>One onion</li></ol>"), (1, "<p>Boil for an hour.</p>"), (1, "<p>Serve hot.</p>"),
         (0, "<ul><li><a href=x>Bean soup</a></li>"), (0, "<li><a href=x>All soups</a></li></ul>"), (0, "<div>Version 2</div>"),
     ],
+    [
+        (0, "<nav><a href=x>Home</a> <a href=x>Maps</a></nav>"), (1, "<article><h1>Where the old railway ran</h1>"),
+        (1, "<p><a href=x>The survey of the embankment can be read in full</a></p>"), (1, "<p><a href=x>Map</a></p>"),
+        (1, "<h2>Sources</h2>"), (1, "<ul><li><a href=x>Survey of 1911</a></li>"), (1, "<li><a href=x>Letters of the first engineer</a></li>"),
+        (1, "<li><a href=x>Parish map</a></li></ul></article>"), (0, "<footer><a href=x>Imprint</a></footer>"),
+    ],
 ]
 
 
@@ -105,6 +112,7 @@ def text_blocks(html: str) -> list[Block]:
     blocks, parts, linked, open_links, last = [], [], 0, 0, ""
     # Per open element: tag, in an article, set aside by a tag, elements around that are named so, and the nearest of homes.
     stack: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, -1)]
+    open_tags = Counter()
     homes: list[tuple[str, int]] = []  # articles: tag and number of such elements around
     around: list[tuple[int, int]] = []  # the same two figures of each block
 
@@ -154,9 +162,12 @@ def text_blocks(html: str) -> list[Block]:
             elif named and tag != "body":
                 wrappers += 1
             stack.append((tag, article or tag in _ARTICLE, aside, wrappers, home))
-        elif any(tag == name for name, *_ in stack):
-            while stack.pop()[0] != tag:
-                pass
+            open_tags[tag] += 1
+        elif open_tags[tag]:
+            closed = ""
+            while closed != tag:
+                closed = stack.pop()[0]
+                open_tags[closed] -= 1
     add(html[at:])
     close()
     fewest = {tag: min(n for name, n in homes if name == tag) for tag, _ in homes}

@@ -96,6 +96,15 @@ def test_pages_without_article_tags_keep_headings_and_lists(tree):
     assert [part.split()[0] for part in main_text(page, tree).split("\n\n")] == ["Mending", "It", "The", "Tools", "Needle", "Strong", "That"]
 
 
+def test_links_that_are_article_text_stay(tree):
+    page = (
+        "<nav><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></nav><article><h1>On boats</h1><p>They float.</p>"
+        "<p><a href=z>How they are built</a></p><ul><li><a href=a>Source one</a></li><li><a href=b>Source two of the list</a></li></ul>"
+        "</article><footer><a href=x>About us</a></footer>"
+    )
+    assert main_text(page, tree) == "On boats\n\nThey float.\n\nHow they are built\n\nSource one\n\nSource two of the list"
+
+
 def test_blocks_count_links():
     blocks = text_blocks("<ul><li><a href=x>one two</a> three</li></ul>plain")
     assert [(b.text, b.words, b.linked) for b in blocks] == [("one two three", 3, 2), ("plain", 1, 0)]
