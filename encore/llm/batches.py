@@ -62,9 +62,9 @@ def text_bytes(column: str):
 def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back, so that nothing before it runs again.
 
-    ``options`` are those of the Parquet writer.
+    ``options`` are those of the Parquet writer.  Zstandard takes about a quarter less room for texts than Spark's default.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.options(**options).parquet(path)
+    df.write.options(**{"compression": "zstd"} | options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
