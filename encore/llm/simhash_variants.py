@@ -89,7 +89,8 @@ def close_pairs(marks: DataFrame, max_bits: int = 2) -> DataFrame:
     keyed = marks.select("fp", F.explode(_variants(F.col("fp"), segments)).alias("v")).select("fp", "v.slot", "v.key")
     left, right = keyed.withColumnRenamed("fp", "a"), keyed.withColumnRenamed("fp", "b")
     differ = F.col("a").bitwiseXOR(F.col("b"))
-    pairs = left.join(right, ["slot", "key"]).where(
+    # The variants take many times the room of the stored fingerprints that Spark's size check sees, so they are never sent whole.
+    pairs = left.join(right.hint("merge"), ["slot", "key"]).where(
         (F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits)
     )
     return pairs.select("a", "b").distinct()
