@@ -10,7 +10,6 @@ Items are worked through in blocks of a set size, each sent to all tasks; docume
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import repeat
 
 import numpy as np
@@ -24,6 +23,7 @@ _WORD_BYTES = bytes(
     c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0x5A else 0x20
     for c in range(256)
 )
+_CANDIDATES = 1 << 16  # looked up at once
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -31,59 +31,124 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def encode(vocabulary: dict[bytes, int], words: list[bytes]) -> np.ndarray:
+    """Word numbers; a word that no item has becomes the vocabulary's size."""
+    return np.fromiter(map(vocabulary.get, words, repeat(len(vocabulary))), np.int32, len(words))
+
+
+def _fold(words: np.ndarray, starts: np.ndarray, size: int, factor: int) -> np.ndarray:
+    """A 64-bit number for each run of ``size`` words."""
+    total = np.full(len(starts), size, np.uint64)
+    for k in range(size):
+        total = total * np.uint64(factor) + words[starts + k].astype(np.uint64)
+    return total
+
+
 class WindowIndex:
-    """The windows of one block of items, found by their rarest word."""
+    """The windows of one block of items, found by their rarest word.
+
+    Items' words lie in one array, and windows are places in it, sorted by a number made from their words.  So a window
+    takes about 30 bytes, however many words it has.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], width: int):
         self.vocabulary: dict[bytes, int] = {}
-        self.windows: dict[bytes, set[str]] = defaultdict(set)
-        for item, text in items:
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)], np.int32)
-            size = min(width, len(ids))
-            for at in range(len(ids) - size + 1 if size else 0):
-                self.windows[ids[at : at + size].tobytes()].add(item)
-        self.shortest = min((len(w) // 4 for w in self.windows), default=0)
+        self.names = [name for name, _ in items]
+        texts = []
+        for _, text in items:
+            words = words_of(text)
+            for word in words:
+                self.vocabulary.setdefault(word, len(self.vocabulary))
+            texts.append(encode(self.vocabulary, words))
+        lengths = np.array([len(t) for t in texts], np.int64)
+        self.words = np.concatenate([*texts, np.zeros(0, np.int32)])
+        sizes = np.minimum(lengths, width)
+        counts = np.where(lengths > 0, lengths - sizes + 1, 0)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+        starts = np.arange(counts.sum()) + np.repeat(np.cumsum(lengths) - lengths - np.cumsum(counts) + counts, counts)
+        self._number(starts, sizes[owners].astype(np.int32), owners)
+
+    def _number(self, starts: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> None:
+        """Sort the windows so that equal ones are one group, with a factor that gives different ones different numbers."""
+        factor = 0x9E3779B97F4A7C15
+        while True:
+            numbers = np.zeros(len(starts), np.uint64)
+            for size in np.unique(sizes).tolist():
+                own = sizes == size
+                numbers[own] = _fold(self.words, starts[own], size, factor)
+            order = np.argsort(numbers, kind="stable")
+            same = numbers[order[1:]] == numbers[order[:-1]]
+            one, other = order[1:][same], order[:-1][same]
+            if np.array_equal(sizes[one], sizes[other]) and self._equal(self.words, starts[one], starts[other], sizes[one]).all():
+                break
+            factor = (factor * 5 + 2) % 2**64
+        first = np.flatnonzero(np.concatenate([[True], ~same])[: len(order)])
+        self.factor, self.numbers = factor, numbers[order[first]]
+        self.starts, self.sizes = starts[order[first]], sizes[order[first]]
+        self.owners, self.owner_bounds = owners[order], np.append(first, len(order))
+
+    def _equal(self, words: np.ndarray, at: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the words from each place ``at`` are those of the items from the place ``own``."""
+        equal = np.ones(len(at), bool)
+        for k in range(int(sizes.max(initial=0))):
+            longer = np.flatnonzero(equal & (sizes > k))
+            equal[longer] = words[at[longer] + k] == self.words[own[longer] + k]
+        return equal
 
     def order(self, counts: np.ndarray) -> None:
-        """Choose every window's prefix word by the words' counts in the documents."""
-        self.places: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        for window in self.windows:
-            ids = np.frombuffer(window, np.int32)
-            at = int(np.lexsort((ids, counts[ids]))[0])
-            self.places[int(ids[at])].add((at, len(ids)))
-        self.is_prefix = np.zeros(len(self.vocabulary) + 1, bool)
-        self.is_prefix[list(self.places)] = True
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        """Word numbers; a word that no item has becomes the vocabulary's size."""
-        return np.fromiter(map(self.vocabulary.get, words, repeat(len(self.vocabulary))), np.int32, len(words))
-
-    def find(self, ids: np.ndarray) -> tuple[np.ndarray, set[str]]:
+        """Choose every window's prefix word, the rarest in the documents, and list each word's places in windows."""
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        offsets = np.zeros(len(self.starts), np.int32)
+        for k in range(1, int(self.sizes.max(initial=0))):
+            longer = np.flatnonzero(self.sizes > k)
+            start = self.starts[longer]
+            rarer = rank[self.words[start + k]] < rank[self.words[start + offsets[longer]]]
+            offsets[longer[rarer]] = k
+        places = np.stack([self.words[self.starts + offsets], offsets, self.sizes])
+        places = places[:, np.lexsort(places[::-1])]
+        new = np.concatenate([[True], (places[:, 1:] != places[:, :-1]).any(0)])[: places.shape[1]]
+        prefixes, self.offsets, self.place_sizes = places[:, new]
+        # The places of word w lie from bounds[w] to bounds[w + 1]; the last word is one that no item has.
+        self.bounds = np.searchsorted(prefixes, np.arange(len(self.vocabulary) + 2))
+
+    def find(self, ids: np.ndarray) -> tuple[np.ndarray, list[str]]:
         """Which words lie in an occurring window, and the items such windows belong to."""
-        hit, items = np.zeros(len(ids), bool), set()
-        strange = np.flatnonzero(ids == len(self.vocabulary))
-        at = np.flatnonzero(self.is_prefix[ids])
-        near = np.searchsorted(strange, at)
-        bounds = np.concatenate([[-1], strange, [len(ids)]])
-        first, stop = bounds[near] + 1, bounds[near + 1]
-        long_enough = stop - first >= self.shortest
-        for p, low, high in zip(*(x[long_enough].tolist() for x in (at, first, stop))):
-            for offset, size in self.places[int(ids[p])]:
-                a = p - offset
-                if a >= low and a + size <= high and (owners := self.windows.get(ids[a : a + size].tobytes())):
-                    hit[a : a + size] = True
-                    items |= owners
-        return hit, items
-
-
-def _count_words(docs: DataFrame, index: WindowIndex) -> np.ndarray:
-    """How often each word of the index occurs in all documents."""
-    size = len(index.vocabulary)
+        edges, groups = np.zeros(len(ids) + 1, np.int64), []
+        candidates = np.flatnonzero(self.bounds[ids + 1] > self.bounds[ids])
+        strange = np.concatenate([[-1], np.flatnonzero(ids == len(self.vocabulary)), [len(ids)]])
+        for step in range(0, len(candidates), _CANDIDATES):
+            at = candidates[step : step + _CANDIDATES]
+            first, count = self.bounds[ids[at]], self.bounds[ids[at] + 1] - self.bounds[ids[at]]
+            place = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            at = np.repeat(at, count)
+            start, size = at - self.offsets[place], self.place_sizes[place]
+            near = np.searchsorted(strange, at)
+            inside = (start > strange[near - 1]) & (start + size <= strange[near])
+            start, size = start[inside], size[inside]
+            for length in np.unique(size).tolist():
+                own = start[size == length]
+                numbers = _fold(ids, own, length, self.factor)
+                group = np.minimum(np.searchsorted(self.numbers, numbers), len(self.numbers) - 1)
+                known = (self.numbers[group] == numbers) & (self.sizes[group] == length)
+                own, group = own[known], group[known]
+                equal = self._equal(ids, own, self.starts[group], self.sizes[group])
+                np.add.at(edges, own[equal], 1)
+                np.add.at(edges, own[equal] + length, -1)
+                groups.append(group[equal])
+        found = [self.owners[self.owner_bounds[g] : self.owner_bounds[g + 1]] for g in np.unique(np.concatenate(groups))] if groups else []
+        items = np.unique(np.concatenate(found)).tolist() if found else []
+        return np.cumsum(edges[:-1]) > 0, sorted({self.names[i] for i in items})
+
+
+def _count_words(docs: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
+    """How often each word of the vocabulary occurs in all documents."""
+    size = len(vocabulary)
 
     def work(texts):
         total = np.zeros(size + 1, np.int64)
         for text in texts:
-            total += np.bincount(index.encode(words_of(text)), minlength=size + 1)
+            total += np.bincount(encode(vocabulary, words_of(text)), minlength=size + 1)
         seen = np.flatnonzero(total[:size])
         return {"word": seen.tolist(), "n": total[seen].tolist()}
 
@@ -97,12 +162,12 @@ def _search(docs: DataFrame, index: WindowIndex) -> DataFrame:
     def work(rows, ids, texts):
         out = {"row": rows, "id": ids, "n_words": [], "spans": [], "items": []}
         for text in texts:
-            numbers = index.encode(words_of(text))
+            numbers = encode(index.vocabulary, words_of(text))
             hit, items = index.find(numbers)
             edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2)
             out["n_words"].append(len(numbers))
             out["spans"].append([{"start": a, "stop": b} for a, b in edges.tolist()])
-            out["items"].append(sorted(items))
+            out["items"].append(items)
         return out
 
     schema = "row long, id long, n_words long, spans array<struct<start: long, stop: long>>, items array<string>"
@@ -129,7 +194,7 @@ def find_benchmark_windows(
     items: DataFrame,
     *,
     width: int = 10,
-    block_chars: int = 20_000_000,
+    block_chars: int = 10_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -155,7 +220,7 @@ def find_benchmark_windows(
     for block in range(blocks):
         part = listed.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         index = WindowIndex([(r.item, bytes(r.text)) for r in part.collect()], width)
-        index.order(_count_words(docs, index) if index.vocabulary else np.zeros(0, np.int64))
+        index.order(_count_words(docs, index.vocabulary) if index.vocabulary else np.zeros(0, np.int64))
         rows = _search(docs, index)
         found = rows if found is None else found.unionByName(rows)
     return (found if blocks == 1 else _merge_spans(found)).drop("row")

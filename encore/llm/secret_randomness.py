@@ -41,6 +41,7 @@ ALPHABETS = {
 }
 # First lengths of the ranges that share a limit.
 LENGTHS = [20, 28, 40, 64, 128]
+_PIECE = 1024  # characters
 _STEPS = 20  # p-values are counted in twentieths of a power of ten
 
 
@@ -60,18 +61,32 @@ def _located(text: Column, pattern: str, signs: tuple[str, ...] = ()) -> Column:
     return _with(found, lambda matches: _placed(text, matches, pattern))
 
 
+def _running(values: Column, add, zero: int = 0) -> Column:
+    """``add`` over all values up to each place, for an associative ``add`` such as a sum.
+
+    Every pass joins each place with one twice as far back as the pass before did, so n values take about n log n steps.
+    Adding them one by one would copy the array for each.
+    """
+    size = F.size(values)
+    distances = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda d: d < size)
+
+    def join(sums: Column, distance: Column) -> Column:
+        earlier = F.slice(F.concat(F.array_repeat(F.lit(zero).cast("long"), distance), sums), F.lit(1), size)
+        return F.zip_with(sums, earlier, add)
+
+    return F.aggregate(distances, values, join)
+
+
 def _placed(text: Column, found: Column, pattern: str) -> Column:
-    between = F.split(text, pattern, -1)
-    steps = F.zip_with(found, between, lambda m, b: F.struct(m.alias("match"), F.length(b).cast("long").alias("gap")))
-    steps = F.filter(steps, lambda s: s["match"].isNotNull())
-    empty = F.expr("cast(array() AS array<struct<start: bigint, end: bigint, match: string>>)")
+    gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda b: F.length(b).cast("long"))
+    widths = F.zip_with(found, gaps, lambda m, gap: gap + F.length(m))
 
-    def add(done: Column, step: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + step["gap"]
-        end = start + F.length(step["match"])
-        return F.concat(done, F.array(F.struct(start.alias("start"), end.alias("end"), step["match"].alias("match"))))
+    def place(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match"))
 
-    return F.when(F.size(found) == 0, empty).otherwise(F.aggregate(steps, empty, add))
+    empty = F.expr("cast(array() AS array<struct<start: bigint, end: bigint, match: string>>)")
+    placed = _with(widths, lambda w: F.zip_with(found, _running(w, lambda a, b: a + b), place))
+    return F.when(F.size(found) == 0, empty).otherwise(placed)
 
 
 def _spans(found: Column, kind: int) -> Column:
@@ -193,19 +208,29 @@ def find_secrets(
 
 
 def _replaced(text: Column, spans: Column, put) -> Column:
-    """The text with each span replaced by ``put(at, span)``, where ``at`` is the end of the spans before it."""
-    begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+    """The text with each span replaced by ``put(at, span)``, where ``at`` is the end of the spans before it.
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.greatest(span["start"] - state["at"], F.lit(0))
-        before = F.substr(text, (state["at"] + 1).cast("int"), gap.cast("int"))
-        done = F.concat(state["done"], before, put(state["at"], span))
-        return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
-
-    def close(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, (state["at"] + 1).cast("int")))
+    The text is cut into pieces of one length first, so that what lies between two spans is found without counting
+    characters from the beginning.
+    """
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, close))
+    def part(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _PIECE)
+        count = F.greatest(F.floor(end / _PIECE) - first + 1, F.lit(0))
+        near = F.array_join(F.slice(pieces, (first + 1).cast("int"), count.cast("int")), "")
+        return F.substr(near, (start - first * _PIECE + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+
+    def replace(pieces: Column, ends: Column) -> Column:
+        before = F.concat(F.array(F.lit(0).cast("long")), ends)
+        filled = F.zip_with(
+            spans, F.slice(before, F.lit(1), F.size(spans)), lambda s, at: F.concat(part(pieces, at, s["start"]), put(at, s))
+        )
+        rest = part(pieces, F.element_at(ends, -1), F.length(text).cast("long"))
+        return F.concat(F.array_join(filled, ""), rest)
+
+    ends = _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}+"), F.lit(0))
+    return F.when(F.size(spans) == 0, text).otherwise(_with(pieces, lambda p: _with(ends, lambda e: replace(p, e))))
 
 
 def _hidden(text: Column, spans: Column) -> Column:
