@@ -59,6 +59,23 @@ def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str], batch_id: in
     return rows.join(others, same, "left_anti")
 
 
+def only_values(stored: DataFrame, rows: DataFrame, columns: list[str], most: int = 1000) -> DataFrame:
+    """The stored rows whose ``columns`` hold values that also occur in ``rows``, by a filter that the scan applies.
+
+    A micro-batch holds few months and files, so the scan skips the folders and row groups of all others.  With more than
+    ``most`` different values the stored rows are returned whole, for the join that follows to sort out.
+    """
+    values = rows.select(*columns).distinct().limit(most + 1).collect()
+    if len(values) > most:
+        return stored
+    wanted = F.lit(True)
+    for i, column in enumerate(columns):
+        own = {v[i] for v in values}
+        found = F.col(column).isin(sorted(own - {None}))
+        wanted = wanted & (found | F.col(column).isNull() if None in own else found)
+    return stored.where(wanted)
+
+
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row written by the latest batch (an upsert log read as a keyed table)."""
     values = [c for c in rows.columns if c not in keys and c != BATCH]

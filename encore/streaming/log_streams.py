@@ -17,7 +17,7 @@ from encore.operators.star import hot_titles, is_play, match_titles, songplay_co
 from encore.schemas import LISTEN_EVENTS, PLAY_KEY, SONGPLAYS, TIME
 from encore.sources.raw_json import parse_log_lines, with_quarantine_reason
 from encore.sources.storage import join_path
-from encore.streaming.batches import ensure_table, latest_per_key, not_stored, read_batches, write_batch
+from encore.streaming.batches import ensure_table, latest_per_key, not_stored, only_values, read_batches, write_batch
 
 RAW_LINES = T.StructType(
     [
@@ -131,10 +131,13 @@ def run_latest_levels(stream: DataFrame, table_root: str, checkpoint: str) -> Da
 
 PLAYS = T.StructType([LISTEN_EVENTS[name] for name in PLAY_KEY] + [TIME["year"], TIME["month"]])
 
+LARGEST_ID = T.StructType([SONGPLAYS["songplay_id"]])
+
 
 def _ensure_star(spark: SparkSession, root: str) -> None:
     for name, schema in (("time", TIME), ("songplays", SONGPLAYS), ("plays", PLAYS)):
         ensure_table(spark, join_path(root, name), schema, ["year", "month"])
+    ensure_table(spark, join_path(root, "largest_ids"), LARGEST_ID)
 
 
 def add_plays(plays: DataFrame, catalog: DataFrame, root: str, batch_id: int) -> None:
@@ -143,25 +146,26 @@ def add_plays(plays: DataFrame, catalog: DataFrame, root: str, batch_id: int) ->
     ``time`` gets a row per play row.  ``songplays`` gets the plays that no other
     batch has brought, however late they are; the ``plays`` table remembers them
     by year and month, and only the months of this batch are read.  New fact ids
-    start above the largest id that other batches have stored.
+    start above the largest id of other batches, which a table of its own keeps.
     """
     spark, parts = plays.sparkSession, ["year", "month"]
-    roots = {name: join_path(root, name) for name in ("time", "songplays", "plays")}
+    roots = {name: join_path(root, name) for name in ("time", "songplays", "plays", "largest_ids")}
     write_batch(plays.select(*time_columns("ts")), roots["time"], batch_id, parts)
 
     calendar = utc_calendar("ts")
     distinct = plays.select(*PLAY_KEY).distinct().select("*", calendar["year"].alias("year"), calendar["month"].alias("month"))
-    known = read_batches(spark, roots["plays"], PLAYS, parts)
+    known = only_values(read_batches(spark, roots["plays"], PLAYS, parts), distinct, parts)
     write_batch(not_stored(distinct, known, [*parts, *PLAY_KEY], batch_id), roots["plays"], batch_id, parts)
 
     new = read_batches(spark, roots["plays"], PLAYS, parts).where(F.col("batch") == int(batch_id)).select(*PLAY_KEY)
     pairs = match_titles(new, catalog, ["song_id", "artist_id"], hot=hot_titles(new)).select(*songplay_columns())
-    stored = read_batches(spark, roots["songplays"], SONGPLAYS, parts).where(F.col("batch") != int(batch_id))
-    largest = stored.agg(F.max("songplay_id")).first()[0]
+    largest = read_batches(spark, roots["largest_ids"], LARGEST_ID).where(F.col("batch") != int(batch_id)).agg(F.max("songplay_id")).first()[0]
     first = F.lit(0 if largest is None else largest + 1).cast("long")
     write_batch(
         pairs.select((first + F.monotonically_increasing_id()).alias("songplay_id"), *pairs.columns), roots["songplays"], batch_id, parts
     )
+    own = read_batches(spark, roots["songplays"], SONGPLAYS, parts).where(F.col("batch") == int(batch_id))
+    write_batch(own.agg(F.max("songplay_id").alias("songplay_id")), roots["largest_ids"], batch_id)
 
 
 PARSED_LINES = T.StructType(RAW_LINES.fields[:2] + list(LISTEN_EVENTS.fields[:-1]))
@@ -184,7 +188,8 @@ def run_line_ingest(stream: DataFrame, out_root: str, checkpoint: str) -> DataFr
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         key = ["log_file", "line_no"]
-        lines = not_stored(batch.dropDuplicates(key), read_batches(spark, records, PARSED_LINES), key, batch_id)
+        known = only_values(read_batches(spark, records, PARSED_LINES), batch, ["log_file"])
+        lines = not_stored(batch.dropDuplicates(key), known, key, batch_id)
         tagged = with_quarantine_reason(lines).persist()
         try:
             bad = tagged.where(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
@@ -282,6 +287,7 @@ def run_gap_sessions(
 
 
 LINE_KEYS = T.StructType(RAW_LINES.fields[:2])
+FILE_PLAYS = T.StructType([RAW_LINES["log_file"]] + [LISTEN_EVENTS[name] for name in PLAY_KEY])
 FILE_STATS = T.StructType(
     [
         T.StructField("log_file", T.StringType()),
@@ -298,21 +304,24 @@ def run_incremental_ingest(stream: DataFrame, catalog: DataFrame, out_root: str,
 
     The file source's checkpoint records which files are done, so a restart
     resumes with the next file; the ``lines`` table remembers each (log_file,
-    line_no), so a file listed again adds only lines it did not have.  Each batch
+    line_no), so a file listed again adds only lines it did not have, and ``file_plays``
+    its distinct plays, so that one with lines in several batches counts once.  Each batch
     writes into partitions it owns, so a batch repeated after a stop replaces its
     own output and touches no earlier partition.  Returns one row per ingested file: lines, bad (blank or
     unreadable) lines, distinct plays and the facts they added.
     """
     spark = stream.sparkSession
-    stats_root, lines_root = join_path(out_root, "files"), join_path(out_root, "lines")
+    stats_root, lines_root, plays_root = (join_path(out_root, name) for name in ("files", "lines", "file_plays"))
     _ensure_star(spark, out_root)
     ensure_table(spark, stats_root, FILE_STATS)
     ensure_table(spark, lines_root, LINE_KEYS)
+    ensure_table(spark, plays_root, FILE_PLAYS)
     fields = [f.name for f in LISTEN_EVENTS.fields[:-1]]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         key = ["log_file", "line_no"]
-        lines = not_stored(batch.dropDuplicates(key), read_batches(spark, lines_root, LINE_KEYS), key, batch_id).persist()
+        known = only_values(read_batches(spark, lines_root, LINE_KEYS), batch, ["log_file"])
+        lines = not_stored(batch.dropDuplicates(key), known, key, batch_id).persist()
         parsed = parse_log_lines(lines).persist()
         try:
             blank = lines.where(F.col("line").isNull() | F.col("line").rlike(r"^\s*$")).groupBy("log_file").agg(
@@ -323,7 +332,10 @@ def run_incremental_ingest(stream: DataFrame, catalog: DataFrame, out_root: str,
                 F.count_if(all_null_fields(fields)).alias("unreadable"),
             )
             plays = parsed.where(is_play())
-            file_plays = plays.select("log_file", *PLAY_KEY).distinct()
+            counted = only_values(read_batches(spark, plays_root, FILE_PLAYS), lines, ["log_file"])
+            found = plays.select(*FILE_PLAYS.fieldNames()).distinct()
+            write_batch(not_stored(found, counted, FILE_PLAYS.fieldNames(), batch_id), plays_root, batch_id)
+            file_plays = read_batches(spark, plays_root, FILE_PLAYS).where(F.col("batch") == int(batch_id)).drop("batch")
             play_counts = file_plays.groupBy("log_file").agg(F.count(F.lit(1)).alias("plays"))
             fact_counts = (
                 match_titles(file_plays, catalog, ["song_id"]).groupBy("log_file").agg(F.count(F.lit(1)).alias("facts"))

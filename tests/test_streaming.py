@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators import activity, star
 from encore.streaming import log_streams as LS
+from encore.streaming.batches import ensure_table, only_values, read_batches, write_batch
 from tests.helpers import sortable
 from tests.rows import catalog_rows, log_rows
 
@@ -141,15 +144,28 @@ def test_a_file_listed_again_adds_only_new_lines(spark, scratch):
     catalog = catalog_rows(spark, {"title": "Song A"})
     landing, records, star_root = (os.path.join(scratch, n) for n in ("landing", "records", "star"))
     first = [("a", 1, _line()), ("a", 2, _line(ts=BASE + 1)), ("a", 3, "{broken")]
-    deliveries = [first, first + [("a", 4, _line(ts=BASE + 2))], [("b", 1, _line())]]  # file b repeats a play of file a
+    deliveries = [first, first + [("a", 4, _line(ts=BASE + 2)), ("a", 5, _line())], [("b", 1, _line())]]  # file b repeats a play of file a
     for i, lines in enumerate(deliveries):
         _stream_lines(spark, landing, i, lines)
         parsed = LS.run_line_ingest(LS.read_line_stream(spark, landing + "/*"), records, os.path.join(scratch, "cp1"))
         files = LS.run_incremental_ingest(LS.read_line_stream(spark, landing + "/*"), catalog, star_root, os.path.join(scratch, "cp2"))
-    assert parsed.count() == 5
-    assert sorted(tuple(r) for r in files.collect()) == [("a", 4, 1, 3, 3), ("b", 1, 0, 1, 1)]
+    assert parsed.count() == 6
+    assert sorted(tuple(r) for r in files.collect()) == [("a", 5, 1, 3, 3), ("b", 1, 0, 1, 1)]  # the play on lines 1 and 5 counts once
     assert spark.read.parquet(os.path.join(star_root, "songplays")).count() == 3
-    assert spark.read.parquet(os.path.join(star_root, "time")).count() == 4
+    assert spark.read.parquet(os.path.join(star_root, "time")).count() == 5
+
+
+def test_stored_plays_are_read_for_the_months_of_a_batch_only(spark, scratch):
+    schema = T.StructType([T.StructField(n, T.IntegerType()) for n in ("k", "year", "month")])
+    rows = spark.createDataFrame([(1, 2023, 11), (2, 2023, 12), (3, 2024, 1), (4, None, None)], schema)
+    ensure_table(spark, scratch + "/t", schema, ["year", "month"])
+    write_batch(rows, scratch + "/t", 0, ["year", "month"])
+    stored = read_batches(spark, scratch + "/t", schema, ["year", "month"])
+    for batch, kept in (("k = 2", [2]), ("k IN (1, 4)", [1, 4]), ("k > 9", []), ("k > 0", [1, 2, 3, 4])):
+        part = only_values(stored, rows.where(batch), ["year", "month"])
+        assert sorted(r.k for r in part.collect()) == kept
+    plan = only_values(stored, rows.where("k = 2"), ["year", "month"])._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 12", plan)
 
 
 def test_sessions_survive_restarts_and_late_plays(spark, scratch):
