@@ -1,8 +1,9 @@
 """WARC archives of web pages, written and read as a table of record chunks.
 
 A payload longer than a chunk is stored as a segmented record: a first segment and ``continuation`` segments, each with the
-record's id and its own number.  A row never holds more than one segment, in either direction, and digests are carried
-from segment to segment, so no record is put together in memory.  Repeated payloads are stored once and revisited.
+record's id and its own number.  Reading gives a row per segment and carries digests from segment to segment, so no record
+is put together in memory.  Writing takes each page whole, a few megabytes of pages or one larger page at a time.  Repeated
+payloads are stored once and revisited.
 """
 
 from __future__ import annotations
