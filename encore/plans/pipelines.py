@@ -22,9 +22,19 @@ from encore.operators import star
 from encore.operators.delivery import merge_catalog, tag_catalog_delivery
 from encore.operators.facts import ts_in_month
 from encore.schemas import STAR_TABLES, stored_schema
+from encore.sources.folders import NO_VALUE
 from encore.sources.json_files import read_catalog_bodies, read_log_lines
 from encore.sources.raw_json import parse_catalog_bodies, parse_log_lines, quarantine_delivery
-from encore.sources.storage import announce, fresh_dir, join_path, published_path, read_star_table, write_star_table, write_table
+from encore.sources.storage import (
+    MANY_FOLDER_TABLES,
+    announce,
+    fresh_dir,
+    join_path,
+    published_path,
+    read_star_table,
+    write_star_table,
+    write_table,
+)
 
 CATALOG_TABLES = ["songs", "artists"]
 ACTIVITY_TABLES = ["users", "time", "songplays"]
@@ -184,6 +194,17 @@ def _schema_matches(actual: T.StructType, expected: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in expected.fields]
 
 
+def _folders_match(spark: SparkSession, path: str, table: str) -> Column:
+    """Whether a table's files have its data columns, and each lies in folders named after its partition columns, in order."""
+    names, schema = STAR_TABLES[table][1], stored_schema(table)
+    found = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+    data = T.StructType([f for f in schema.fields if f.name not in names])
+    kinds = {"int": f"(-?[0-9]+|{NO_VALUE})"}
+    folders = "/".join(f"{n}={kinds.get(schema[n].dataType.simpleString(), '[^/]+')}" for n in names)
+    placed = F.col("_metadata.file_path").rlike(f"/{table}/{folders}/[^/]+$")
+    return F.lit(_schema_matches(found, data)) & F.coalesce(F.bool_and(placed), F.lit(True))
+
+
 def audit_star(spark: SparkSession, root: str, tables: Iterable[str] = ALL_TABLES) -> DataFrame:
     """Per written table: rows read back and whether the stored columns and types are as specified.
 
@@ -193,19 +214,17 @@ def audit_star(spark: SparkSession, root: str, tables: Iterable[str] = ALL_TABLE
     """
     parts = []
     for t in tables:
-        path = join_path(root, t)
+        path, rows = join_path(root, t), read_star_table(spark, root, t)
         try:
-            found = spark.read.parquet(path).schema
-            ok = _schema_matches(found, stored_schema(t))
+            if t in MANY_FOLDER_TABLES:
+                ok = _folders_match(spark, path, t)
+            else:
+                ok = F.lit(_schema_matches(spark.read.parquet(path).schema, stored_schema(t)))
         except AnalysisException as error:  # an empty partitioned table leaves no file to take a schema from
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            ok = read_star_table(spark, root, t).isEmpty()
-        parts.append(
-            read_star_table(spark, root, t).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(t).alias("table_name"), "rows", F.lit(ok).alias("schema_ok")
-            )
-        )
+            ok = F.lit(rows.isEmpty())
+        parts.append(rows.agg(F.count(F.lit(1)).alias("rows"), ok.alias("schema_ok")).select(F.lit(t).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,6 +2,7 @@
 
 import os
 
+from encore.plans.pipelines import audit_star
 from encore.schemas import stored_schema
 from encore.sources.storage import read_slice, read_star_table, write_star_table, write_table
 
@@ -29,3 +30,11 @@ def test_folders_are_those_of_spark_and_read_back_alike(spark, scratch):
         assert len(back) == len(rows) and {tuple(r) for r in back} == expected
     assert {r.song_id for r in read_slice(spark, f"{scratch}/a", "songs", 1994).collect()} == {"S0", "S3", "S6"}
     assert os.listdir(f"{scratch}/a") == ["songs"]
+
+
+def test_audit_sees_files_outside_their_folders(spark, scratch):
+    songs = spark.createDataFrame([("S1", "t", "A1", 1994, 1.5)], SONG)
+    write_star_table(songs, scratch, "songs")
+    assert [tuple(r) for r in audit_star(spark, scratch, ["songs"]).collect()] == [("songs", 1, True)]
+    write_table(songs.drop("year", "artist_id"), f"{scratch}/songs/1994", mode="append")
+    assert [tuple(r) for r in audit_star(spark, scratch, ["songs"]).collect()] == [("songs", 2, False)]
