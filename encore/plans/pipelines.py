@@ -201,7 +201,7 @@ def _folders_match(spark: SparkSession, path: str, table: str) -> Column:
     data = T.StructType([f for f in schema.fields if f.name not in names])
     kinds = {"int": f"(-?[0-9]+|{NO_VALUE})"}
     folders = "/".join(f"{n}={kinds.get(schema[n].dataType.simpleString(), '[^/]+')}" for n in names)
-    placed = F.col("_metadata.file_path").rlike(f"/{table}/{folders}/[^/]+$")
+    placed = F.col("__path").rlike(f"/{table}/{folders}/[^/]+$")
     return F.lit(_schema_matches(found, data)) & F.coalesce(F.bool_and(placed), F.lit(True))
 
 
@@ -214,7 +214,7 @@ def audit_star(spark: SparkSession, root: str, tables: Iterable[str] = ALL_TABLE
     """
     parts = []
     for t in tables:
-        path, rows = join_path(root, t), read_star_table(spark, root, t)
+        path, rows = join_path(root, t), read_star_table(spark, root, t, "__path")
         try:
             if t in MANY_FOLDER_TABLES:
                 ok = _folders_match(spark, path, t)

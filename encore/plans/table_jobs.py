@@ -224,9 +224,9 @@ def sink_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = fresh_dir(spark, "star")
     write_star_table(star.dim_songs(catalog_records(spark, data_dir)), root, "songs")
-    files = read_star_table(spark, root, "songs").select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"\.([A-Za-z0-9]+)\.parquet$", 1).alias("compression"),
-        F.col("_metadata.file_name").alias("file"),
+    files = read_star_table(spark, root, "songs", "path").select(
+        F.regexp_extract("path", r"\.([A-Za-z0-9]+)\.parquet$", 1).alias("compression"),
+        F.substring_index("path", "/", -1).alias("file"),
     )
     return files.groupBy("compression").agg(F.countDistinct("file").alias("files"), F.count(F.lit(1)).alias("rows"))
 

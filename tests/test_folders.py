@@ -38,3 +38,15 @@ def test_audit_sees_files_outside_their_folders(spark, scratch):
     assert [tuple(r) for r in audit_star(spark, scratch, ["songs"]).collect()] == [("songs", 1, True)]
     write_table(songs.drop("year", "artist_id"), f"{scratch}/songs/1994", mode="append")
     assert [tuple(r) for r in audit_star(spark, scratch, ["songs"]).collect()] == [("songs", 2, False)]
+
+
+def test_many_folders_are_listed_and_read_inside_the_tasks(spark, scratch):
+    rows = [(f"S{i}", "a+b %41", f"A {i % 40}/é", 1990 + i % 3, None if i == 5 else 1.5) for i in range(200)]
+    write_star_table(spark.createDataFrame(rows, SONG), scratch, "songs")
+    stored = read_star_table(spark, scratch, "songs", "path")
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "MapInArrow" in plan
+    back = stored.collect()
+    assert sorted((r.song_id, r.title, r.artist_id, r.year, r.duration) for r in back if r.duration) == sorted(r for r in rows if r[4])
+    assert len(back) == 200 and len({r.path for r in back}) == 120
+    assert all(r.path.startswith(f"file://{scratch}/songs/year={r.year}/artist_id=") for r in back)
