@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.time import epoch_millis_to_timestamp
 from encore.operators import star
+from encore.operators.activity import dealt_by_row
 from encore.schemas import SONGS
 from encore.sources.storage import fresh_dir, partition_row_counts, write_star_table
 from encore.sources.tables import catalog_records, listen_events
@@ -109,7 +110,7 @@ def epoch_millis_to_timestamp_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def distinct_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity log without exactly repeated rows (all 19 columns compared)."""
-    return listen_events(spark, data_dir).distinct()
+    return dealt_by_row(listen_events(spark, data_dir)).distinct()
 
 
 def songs_partition_folders(spark: SparkSession, data_dir: str) -> DataFrame:

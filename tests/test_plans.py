@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from encore.operators import activity, star
 from encore.plans import fact_jobs, star_jobs
 from encore.sources.storage import read_slice, write_star_table
@@ -54,3 +56,10 @@ def test_hot_titles_take_the_salted_join(spark, sf001):
     joins = [line for line in plan.splitlines() if "Join" in line and "__part" in line]
     assert joins, "the hot titles are joined on (title, part)"
     assert "Union" not in plan and plan.count("listen_events.parquet") == 1
+
+
+@pytest.mark.parametrize("report", [activity.exact_duplicate_events])
+def test_whole_rows_are_grouped_where_equal_ones_have_met(spark, sf001, report):
+    plan = _plan(report(listen_events(spark, sf001)))
+    scan_side = plan[plan.rindex("Aggregate(") :]
+    assert "REPARTITION_BY_COL" in scan_side
