@@ -58,7 +58,7 @@ def test_hot_titles_take_the_salted_join(spark, sf001):
     assert "Union" not in plan and plan.count("listen_events.parquet") == 1
 
 
-@pytest.mark.parametrize("report", [activity.exact_duplicate_events, activity.log_quality_report, activity.approx_session_length_quantiles, activity.listening_seconds_per_user, activity.session_summary])
+@pytest.mark.parametrize("report", [activity.exact_duplicate_events, activity.log_quality_report, activity.approx_session_length_quantiles, activity.listening_seconds_per_user, activity.session_summary, activity.back_to_back_repeats, activity.gap_sessions])
 def test_whole_rows_are_grouped_where_equal_ones_have_met(spark, sf001, report):
     plan = _plan(report(listen_events(spark, sf001)))
     scan_side = plan[plan.rindex("Aggregate(") :]
