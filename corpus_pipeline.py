@@ -28,17 +28,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
-def _matched(rows: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
-    """The numbered rows joined with row numbers, without their numbers.
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The numbered rows that are not among the ``id`` values of ``found``, without their numbers.
 
-    The row numbers are stored first, so Spark knows their size and shuffles the texts only if they are too many to send.
+    The numbers of ``found`` are stored first, so Spark knows their size and shuffles the texts only if they are too many to send.
     """
-    return rows.join(stored(numbers, "row-numbers"), ROW, how).drop(ROW)
-
-
-def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The numbered rows that are not among the ``id`` values of ``found``, without their numbers."""
-    return _matched(rows, found.select(F.col("id").alias(ROW)), "left_anti")
+    return rows.join(stored(found.select(F.col("id").alias(ROW)), "row-numbers"), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +45,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id, or any if none has an id."""
     rows = _numbered(docs)
-    groups = simhash_components(rows, id_col=ROW).select(F.col("id").alias(ROW), "component")
+    groups = stored(simhash_components(rows, id_col=ROW).select("id", "component"), "near-duplicate-groups")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component").agg(F.min(place).alias("first"))
-    return _matched(rows, first.select(f"first.{ROW}"), "left_semi")
+    places = rows.select("doc_id", ROW).join(groups, F.col(ROW) == F.col("id"))
+    first = places.groupBy("component").agg(F.min(place).alias("first")).select(f"first.{ROW}")
+    # Far fewer rows go than stay, so their numbers can be sent to the texts for longer.
+    return _without(rows, groups.join(first, F.col("id") == F.col(ROW), "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -38,6 +38,22 @@ def test_one_row_of_each_group_of_copies_stays(spark, texts):
     assert got == sorted([(None, a), (5, b), (5, c), (2, d)], key=str)
 
 
+def test_texts_stay_in_place_when_few_are_near_duplicates(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(WORDS, k=12))) for i in range(4000)]
+    docs = spark.createDataFrame([*rows, (4000, rows[0][1])], "doc_id long, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "2000b")  # room for the numbers of the rows that go, not for those of all that stay
+    try:
+        found = corpus.keep_one_of_near_duplicates(spark, docs, "")
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.where("doc_id = 4000").isEmpty()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_only_rows_with_benchmark_passages_are_dropped(spark, texts, scratch):
     spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = [(None, texts[0]), (None, f"{texts[1]} {PASSAGE}"), (4, texts[2]), (4, f"{PASSAGE} {texts[3]}")]
