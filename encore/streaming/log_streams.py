@@ -259,23 +259,26 @@ def run_gap_sessions(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         before = open_plays(batch_id - 1)
-        new = listener_plays(batch).select("userId", "ts", F.sha2(F.to_json(F.struct(*batch.columns)), 256).alias("digest"))
         newest = batch.agg(F.max(date_from_log_file("log_file"))).first()[0]
         known = before.agg(F.max("newest")).first()[0]
         newest = max((d for d in (newest, known) if d), default=None)
-        plays = before.where("userId IS NOT NULL").drop("newest").unionByName(new).distinct().persist()
+        # The plays are kept as read, one part per file; told apart first they would come in as many parts as a shuffle makes.
+        new = listener_plays(batch).select("userId", "ts", F.sha2(F.to_json(F.struct(*batch.columns)), 256).alias("digest")).persist()
+        plays = before.where("userId IS NOT NULL").drop("newest").unionByName(new).distinct()
         try:
             # Later files bring plays from this time on; a play within the gap after a session's end still joins it.
             earliest = (F.unix_date(F.lit(newest)).cast("long") - days_late) * MS_PER_DAY if newest else F.lit(None)
             sessions = sessions_of(plays, gap_ms)
             is_open = F.coalesce(F.col("end_ts") + gap_ms >= earliest, F.lit(True))
             write_batch(sessions.where(~is_open).select(*SESSIONS.fieldNames()), closed_root, batch_id)
-            still = sessions.where(is_open).select("userId", "start_ts", "end_ts")
-            left = plays.join(still, "userId").where("ts BETWEEN start_ts AND end_ts").select("userId", "ts", "digest")
+            # Plays outside the sessions just written stay open, so the sessions need not be found a second time.
+            closed = read_batches(spark, closed_root, SESSIONS).where(F.col("batch") == int(batch_id))
+            ended = closed.select(F.col("userId").alias("listener"), "start_ts", "end_ts")
+            left = plays.join(ended, (F.col("userId") == F.col("listener")) & F.expr("ts BETWEEN start_ts AND end_ts"), "left_anti")
             mark = spark.createDataFrame([(None, None, None)], T.StructType(OPEN_PLAYS.fields[:3]))  # keeps the day without plays
             write_batch(left.unionByName(mark).withColumn("newest", F.lit(newest).cast("date")), open_root, batch_id)
         finally:
-            plays.unpersist()
+            new.unpersist()
 
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
     last = sessions_of(open_plays().where("userId IS NOT NULL"), gap_ms).select(*SESSIONS.fieldNames())

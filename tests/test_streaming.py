@@ -194,3 +194,17 @@ def test_sessions_survive_restarts_and_late_plays(spark, scratch):
         assert sorted(tuple(r) for r in found.collect()) == want
     closed = spark.read.parquet(os.path.join(out, "closed")).count()
     assert closed == 4  # plays of the last three days can still change
+
+
+def test_each_batch_finds_its_sessions_once(spark, scratch, monkeypatch):
+    plans = {}
+
+    def write(df, root, batch_id, *parts):
+        plans[os.path.basename(root)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write_batch(df, root, batch_id, *parts)
+
+    monkeypatch.setattr(LS, "write_batch", write)
+    _deliver(spark, scratch + "/landing", 0, [{"ts": BASE, "userId": "1"}], 0)
+    found = LS.run_gap_sessions(LS.read_log_stream(spark, scratch + "/landing"), scratch + "/out", scratch + "/cp")
+    assert found.count() == 1
+    assert "Window" in plans["closed"] and "Window" not in plans["open"]
