@@ -153,8 +153,9 @@ def add_plays(plays: DataFrame, catalog: DataFrame, root: str, batch_id: int) ->
     write_batch(plays.select(*time_columns("ts")), roots["time"], batch_id, parts)
 
     calendar = utc_calendar("ts")
-    distinct = plays.select(*PLAY_KEY).distinct().select("*", calendar["year"].alias("year"), calendar["month"].alias("month"))
-    known = only_values(read_batches(spark, roots["plays"], PLAYS, parts), distinct, parts)
+    months = [calendar[part].alias(part) for part in parts]
+    distinct = plays.select(*PLAY_KEY).distinct().select("*", *months)
+    known = only_values(read_batches(spark, roots["plays"], PLAYS, parts), plays.select(*months), parts)
     write_batch(not_stored(distinct, known, [*parts, *PLAY_KEY], batch_id), roots["plays"], batch_id, parts)
 
     new = read_batches(spark, roots["plays"], PLAYS, parts).where(F.col("batch") == int(batch_id)).select(*PLAY_KEY)

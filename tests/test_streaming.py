@@ -208,3 +208,16 @@ def test_each_batch_finds_its_sessions_once(spark, scratch, monkeypatch):
     found = LS.run_gap_sessions(LS.read_log_stream(spark, scratch + "/landing"), scratch + "/out", scratch + "/cp")
     assert found.count() == 1
     assert "Window" in plans["closed"] and "Window" not in plans["open"]
+
+
+def test_months_of_a_batch_are_found_without_telling_plays_apart(spark, scratch, monkeypatch):
+    plans = []
+
+    def values(stored, rows, columns):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return only_values(stored, rows, columns)
+
+    monkeypatch.setattr(LS, "only_values", values)
+    _deliver(spark, scratch + "/landing", 0, [{"ts": BASE, "userId": "1", "song": "Song A"}], 0)
+    LS.run_log_to_star(LS.read_log_stream(spark, scratch + "/landing"), catalog_rows(spark, {"title": "Song A"}), scratch + "/out", scratch + "/cp")
+    assert plans and not any("Aggregate" in plan for plan in plans)
