@@ -12,6 +12,15 @@ from pyspark.sql import types as T
 BATCH = "batch"
 
 
+def few_parts(df: DataFrame) -> DataFrame:
+    """``df`` in no more partitions than tasks run at a time.
+
+    A shuffle within a stream always makes ``spark.sql.shuffle.partitions`` partitions, so that a micro-batch would be
+    written and cached as hundreds of tiny parts, whose files take far longer to create than their rows to write.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``root`` into partitions owned by ``batch_id``.
 
@@ -21,7 +30,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     """
     parts = list(partition_by) + [BATCH]
     (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        few_parts(df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")

@@ -17,7 +17,7 @@ from encore.operators.star import hot_titles, is_play, match_titles, songplay_co
 from encore.schemas import LISTEN_EVENTS, PLAY_KEY, SONGPLAYS, TIME
 from encore.sources.raw_json import parse_log_lines, with_quarantine_reason
 from encore.sources.storage import join_path
-from encore.streaming.batches import ensure_table, latest_per_key, not_stored, only_values, read_batches, write_batch
+from encore.streaming.batches import ensure_table, few_parts, latest_per_key, not_stored, only_values, read_batches, write_batch
 
 RAW_LINES = T.StructType(
     [
@@ -190,7 +190,7 @@ def run_line_ingest(stream: DataFrame, out_root: str, checkpoint: str) -> DataFr
     def sink(batch: DataFrame, batch_id: int) -> None:
         key = ["log_file", "line_no"]
         known = only_values(read_batches(spark, records, PARSED_LINES), batch, ["log_file"])
-        lines = not_stored(batch.dropDuplicates(key), known, key, batch_id)
+        lines = few_parts(not_stored(batch.dropDuplicates(key), known, key, batch_id))
         tagged = with_quarantine_reason(lines).persist()
         try:
             bad = tagged.where(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
@@ -325,7 +325,7 @@ def run_incremental_ingest(stream: DataFrame, catalog: DataFrame, out_root: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         key = ["log_file", "line_no"]
         known = only_values(read_batches(spark, lines_root, LINE_KEYS), batch, ["log_file"])
-        lines = not_stored(batch.dropDuplicates(key), known, key, batch_id).persist()
+        lines = few_parts(not_stored(batch.dropDuplicates(key), known, key, batch_id)).persist()
         parsed = parse_log_lines(lines).persist()
         try:
             blank = lines.where(F.col("line").isNull() | F.col("line").rlike(r"^\s*$")).groupBy("log_file").agg(

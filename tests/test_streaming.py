@@ -221,3 +221,10 @@ def test_months_of_a_batch_are_found_without_telling_plays_apart(spark, scratch,
     _deliver(spark, scratch + "/landing", 0, [{"ts": BASE, "userId": "1", "song": "Song A"}], 0)
     LS.run_log_to_star(LS.read_log_stream(spark, scratch + "/landing"), catalog_rows(spark, {"title": "Song A"}), scratch + "/out", scratch + "/cp")
     assert plans and not any("Aggregate" in plan for plan in plans)
+
+
+def test_a_batch_of_many_parts_is_written_as_few_files(spark, scratch):
+    write_batch(spark.range(1000).repartition(50), scratch, 3)
+    files = [name for name in os.listdir(f"{scratch}/batch=3") if name.endswith(".parquet")]
+    assert len(files) <= spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(scratch).where("batch = 3").distinct().count() == 1000
